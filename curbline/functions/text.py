@@ -46,14 +46,18 @@ def normalize_street(c) -> Column:
 
 
 def fold_spaces_upper(c) -> Column:
-    """Outer white space removed, inner runs reduced to one space, upper-cased."""
-    trimmed = F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
-    return F.upper(F.regexp_replace(trimmed, r"\s+", " "))
+    """Outer white space removed, inner runs reduced to one space, upper-cased.
+
+    White space and case follow Unicode rules, so a no-break space counts
+    as a space and ``ß`` upper-cases to ``SS``.
+    """
+    trimmed = F.regexp_replace(as_col(c), r"(?U)^\s+|\s+$", "")
+    return F.upper(F.regexp_replace(trimmed, r"(?U)\s+", " "))
 
 
 def fold_trim_upper(c) -> Column:
     """Outer white space removed and upper-cased; inner spaces kept."""
-    return F.upper(F.regexp_replace(as_col(c), r"^\s+|\s+$", ""))
+    return F.upper(F.regexp_replace(as_col(c), r"(?U)^\s+|\s+$", ""))
 
 
 def empty_if_null(c) -> Column:
