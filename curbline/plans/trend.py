@@ -129,7 +129,7 @@ def rising_segments(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     report = segment_trend_report(spark, base)
     top = report.orderBy(F.col("ols_coef").desc(), F.col("physical_id").asc()).limit(k)
     ranked = top_k_per_group(top.withColumn("_all", F.lit(0)), ["_all"], [F.col("ols_coef").desc(), F.col("physical_id").asc()], k)
-    return ranked.select(F.col("rank").cast("int").alias("rank"), "physical_id", "ols_coef")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "physical_id", "ols_coef").orderBy("rank")
 
 
 def segment_counts_ceiling(spark: SparkSession, base: str) -> DataFrame:
