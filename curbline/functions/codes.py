@@ -25,15 +25,11 @@ COUNTY_BOROUGH = {
 def borough_code(c, mapping: Mapping[str, int] = COUNTY_BOROUGH) -> Column:
     """Borough number of a county code; NULL for any other code or NULL.
 
-    Built as a CASE expression so it is evaluated in generated code and
-    needs no lookup table.
+    A constant map looked up with ``try_element_at``: evaluated in generated
+    code, and exact (case and spaces count).
     """
-    c = as_col(c)
-    expr = None
-    for code, borough in mapping.items():
-        cond = c == F.lit(code)
-        expr = F.when(cond, F.lit(int(borough))) if expr is None else expr.when(cond, F.lit(int(borough)))
-    return expr.cast("int")
+    pairs = ", ".join(f"'{code}', {int(borough)}" for code, borough in mapping.items())
+    return F.try_element_at(F.expr(f"map({pairs})"), as_col(c)).cast("int")
 
 
 def borough_from_file_name(c) -> Column:

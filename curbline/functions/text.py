@@ -32,12 +32,8 @@ def year_slot(year, years: Sequence[int] = REPORT_YEARS) -> Column:
     The comparison is on exact text, so ``2017 12:00:00 AM`` or ``17`` give
     NULL rather than a slot.
     """
-    year = as_col(year)
-    expr = None
-    for i, y in enumerate(years):
-        cond = year == F.lit(str(y))
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
+    pairs = ", ".join(f"'{y}', {i}" for i, y in enumerate(years))
+    return F.try_element_at(F.expr(f"map({pairs})"), as_col(year))
 
 
 def normalize_street(c) -> Column:

@@ -71,7 +71,14 @@ def parse_street_index(lines: DataFrame) -> DataFrame:
     the job with an error naming the file and line.
     """
     latest = latest_lines(lines)
-    lists = F.from_json("payload", "array<array<string>>")
+    parsed = latest.select(
+        borough_from_file_name("file_name").alias("borough"),
+        "file_name",
+        "line_no",
+        "street",
+        F.from_json("payload", "array<array<string>>").alias("lists"),
+    )
+    lists = F.col("lists")
     valid = (
         lists.isNotNull()
         & (F.size(lists) == 4)
@@ -85,24 +92,16 @@ def parse_street_index(lines: DataFrame) -> DataFrame:
     error = F.raise_error(
         F.format_string("malformed street index payload in %s line %d", F.col("file_name"), F.col("line_no"))
     )
-    checked = F.when(valid, lists).otherwise(error)
+    checked = parsed.select("borough", "street", F.when(valid, lists).otherwise(error).alias("lists"))
 
     def side(parity: int, b, i):
         pairs = F.zip_with(b, i, lambda x, y: F.struct(x.try_cast("bigint").alias("bound"), y.alias("physical_id")))
         return F.struct(F.lit(parity).alias("parity"), pairs.alias("entries"))
 
-    parsed = latest.select(
-        borough_from_file_name("file_name").alias("borough"), "street", checked.alias("lists")
-    )
-    sides = parsed.select(
+    sides = checked.select(
         "borough",
         "street",
-        F.explode(
-            F.array(
-                side(1, F.col("lists")[0], F.col("lists")[1]),
-                side(0, F.col("lists")[2], F.col("lists")[3]),
-            )
-        ).alias("side"),
+        F.explode(F.array(side(1, lists[0], lists[1]), side(0, lists[2], lists[3]))).alias("side"),
     )
     entries = sides.select(
         "borough", "street", F.col("side.parity").alias("parity"), F.posexplode("side.entries").alias("pos", "e")
