@@ -116,3 +116,45 @@ def test_report_writers_refuse_existing_path_and_keep_order(spark, data_root, sc
     assert written == [r.line for r in report_lines(report).collect()]
     csv_back = spark.read.csv(out).select(F.col("_c0")).collect()
     assert len(csv_back) == report.count()
+
+
+def test_command_line_jobs_from_raw_files(spark, data_root, scratch):
+    """Raw CSV/text inputs through the command-line jobs equal the table-based reports."""
+    from curbline.cli import run_complaint_summary, run_trend_report
+    from curbline.plans.complaints import complaint_summary_from
+
+    base = f"{data_root}/sf0.001"
+    tickets = spark.read.parquet(f"{base}/parking_tickets.parquet")
+    (
+        tickets.repartition(2)
+        .write.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{scratch}/tickets")
+    )
+    index_dir = f"{scratch}/index"
+    os.makedirs(index_dir)
+    for r in spark.read.parquet(f"{base}/street_index.parquet").orderBy("file_name", "line_no").collect():
+        with open(f"{index_dir}/{r.file_name}", "a") as f:
+            f.write(r.line + "\n")
+    with open(f"{scratch}/ids.txt", "w", newline="") as f:
+        for r in spark.read.parquet(f"{base}/segment_list.parquet").collect():
+            f.write(r.line + "\n")
+    run_trend_report(spark, f"{scratch}/tickets", [index_dir], f"{scratch}/ids.txt", f"{scratch}/report")
+    from curbline.plans.inputs import Inputs
+
+    i = Inputs(spark, base)
+    expected = trend_report_from(i.tickets(), i.street_index(), i.universe())
+    written = spark.read.schema(
+        "physical_id string, count_2015 bigint, count_2016 bigint, count_2017 bigint, count_2018 bigint, count_2019 bigint, ols_coef double"
+    ).option("nullValue", "\\N").csv(f"{scratch}/report")
+    assert same_rows(rows(written), rows(expected))
+
+    complaints = spark.read.parquet(f"{base}/consumer_complaints.parquet")
+    complaints.coalesce(1).write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(f"{scratch}/complaints")
+    run_complaint_summary(spark, f"{scratch}/complaints", f"{scratch}/summary")
+    lines = [r.value for r in spark.read.text(f"{scratch}/summary").collect()]
+    assert len(lines) == complaint_summary_from(complaints).count()
