@@ -1,10 +1,10 @@
 """Command-line jobs over raw delivered files.
 
-    spark-submit -m curbline.cli trend-report \\
+    spark-submit --py-files curbline.zip curbline/cli.py trend-report \\
         --tickets <folder of ticket CSV files> --index <boro_*.csv files> \\
         --segments <segment id list> --out <new folder>
 
-    spark-submit -m curbline.cli complaint-summary --complaints <CSV> --out <new folder>
+    spark-submit --py-files curbline.zip curbline/cli.py complaint-summary --complaints <CSV> --out <new folder>
 
 Both jobs refuse to overwrite an existing output folder.
 """

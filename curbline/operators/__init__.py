@@ -24,9 +24,18 @@ from curbline.operators.matching import (
     match_first_range,
     segment_universe,
 )
+from curbline.operators.filters import (
+    filter_known_county,
+    filter_matched,
+    filter_valid_house,
+    filter_years,
+    in_side_range,
+    street_matches,
+)
 from curbline.operators.range_join import range_join
 from curbline.operators.ranges import overlapping_ranges, range_gaps, side_ranges
 from curbline.operators.ranking import top_k_per_group
+from curbline.operators.sql import sql_over_views
 
 __all__ = [
     "all_ranges_intervals",
@@ -36,8 +45,13 @@ __all__ = [
     "ceiling_lookup",
     "ceiling_matched_groups",
     "count_by",
+    "filter_known_county",
+    "filter_matched",
+    "filter_valid_house",
+    "filter_years",
     "first_range_addresses",
     "first_range_intervals",
+    "in_side_range",
     "known_street_tickets",
     "match_all_ranges",
     "match_ceiling",
@@ -49,6 +63,8 @@ __all__ = [
     "segment_universe",
     "segments_by_street",
     "side_ranges",
+    "sql_over_views",
+    "street_matches",
     "top_k_per_group",
     "upsert_by_key",
     "with_slope",

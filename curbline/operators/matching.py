@@ -27,6 +27,7 @@ from curbline.functions import (
     lenient_int,
     normalize_street,
 )
+from curbline.operators.filters import filter_known_county, filter_matched, filter_valid_house
 from curbline.operators.range_join import range_join
 
 _LONG_MAX = 2**63 - 1
@@ -82,8 +83,7 @@ def ceiling_lookup(points: DataFrame, intervals: DataFrame) -> DataFrame:
     points above every bound of their street side.
     """
     iv = intervals.select(*CEILING_KEYS, "lo", "hi", "physical_id")
-    matched = range_join(points, iv, CEILING_KEYS, "house", "lo", "hi")
-    return matched.where(F.col("physical_id").isNotNull() & (F.col("physical_id") != "")).drop("lo", "hi")
+    return filter_matched(range_join(points, iv, CEILING_KEYS, "house", "lo", "hi")).drop("lo", "hi")
 
 
 def match_ceiling(tickets: DataFrame, index: DataFrame, mapping: Mapping[str, int] = COUNTY_BOROUGH) -> DataFrame:
@@ -96,7 +96,7 @@ def match_ceiling(tickets: DataFrame, index: DataFrame, mapping: Mapping[str, in
     allows it.
     """
     keyed = ceiling_keys(tickets.select("summons_number", "violation_county", "house_number", "street_name"), mapping)
-    points = keyed.where(F.col("borough").isNotNull() & F.col("house").isNotNull()).select(
+    points = filter_valid_house(filter_known_county(keyed, "borough"), "house").select(
         "summons_number", *CEILING_KEYS, "house"
     )
     return ceiling_lookup(points, ceiling_intervals(index)).select(
@@ -116,7 +116,7 @@ def ceiling_matched_groups(keyed: DataFrame, intervals: DataFrame, extra: Sequen
     """
     extra = list(extra)
     addr = (
-        keyed.where(F.col("borough").isNotNull() & F.col("house").isNotNull())
+        filter_valid_house(filter_known_county(keyed, "borough"), "house")
         .groupBy("borough", "street", "house", "parity", *extra)
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -8,8 +8,6 @@ those, and sum the counts, so the join input shrinks before any shuffle.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from curbline.operators import (
     range_join,
     segment_universe,
     segments_by_street,
+    sql_over_views,
     with_slope,
     year_counts,
     zero_fill,
@@ -127,20 +126,21 @@ SELECT w.physical_id FROM tk JOIN wide w
 
 def matched_segment_ids_from(spark: SparkSession, tickets: DataFrame, centerline: DataFrame) -> DataFrame:
     """The all-ranges match in Spark SQL over two named views: one id per pair."""
-    suffix = uuid.uuid4().hex[:12]
-    tv, cv = f"tickets_{suffix}", f"centerline_{suffix}"
-    tickets.select("street_name", "house_number").createOrReplaceTempView(tv)
-    centerline.select("physical_id", "full_stree", "st_name", "l_low_hn", "l_high_hn", "r_low_hn", "r_high_hn").createOrReplaceTempView(cv)
-    sql = MATCHED_SEGMENT_IDS_SQL.format(
-        centerline=cv,
-        tickets=tv,
+    query = MATCHED_SEGMENT_IDS_SQL.format(
+        centerline="{centerline}",
+        tickets="{tickets}",
         house=_int_sql("house_number"),
         l_low=_int_sql("l_low_hn"),
         l_high=_int_sql("l_high_hn"),
         r_low=_int_sql("r_low_hn"),
         r_high=_int_sql("r_high_hn"),
     )
-    return spark.sql(sql)
+    return sql_over_views(
+        spark,
+        query,
+        tickets=tickets.select("street_name", "house_number"),
+        centerline=centerline.select("physical_id", "full_stree", "st_name", "l_low_hn", "l_high_hn", "r_low_hn", "r_high_hn"),
+    )
 
 
 def matched_segment_ids(spark: SparkSession, base: str) -> DataFrame:

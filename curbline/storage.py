@@ -17,11 +17,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
-    Taken from ``spark.checkpoint.dir`` or, failing that, from the folder
-    given to ``SparkContext.setCheckpointDir``.
+    Taken from ``spark.checkpoint.dir``, else from the folder given to
+    ``SparkContext.setCheckpointDir``, else from the session's default
+    streaming checkpoint location.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
+    root = (
+        sc.getConf().get(CHECKPOINT_SETTING, None)
+        or sc.getCheckpointDir()
+        or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    )
     if not root:
         raise RuntimeError(f"{CHECKPOINT_SETTING} is not set; point it at a folder shared by the cluster")
     return root.rstrip("/")

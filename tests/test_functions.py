@@ -100,3 +100,25 @@ def test_slope_for_other_lengths(spark, n):
 def test_quote_doubles_inner_quotes(spark):
     df = spark.createDataFrame([('Loan, "student"',), ("",)], "p string")
     assert [r[0] for r in df.select(quote_field("p")).collect()] == ['"Loan, ""student"""', '""']
+
+
+def test_side_range_and_street_predicates(spark):
+    from curbline.operators import in_side_range, street_matches
+
+    df = spark.createDataFrame(
+        [(11, "OAK ST"), (12, "OAK"), (-3, "OAK ST"), (-4, "OAK ST"), (101, "Oak St"), (None, "OAK ST")],
+        "h int, s string",
+    )
+    got = df.select(
+        in_side_range("h", F.lit(11), F.lit(99), F.lit(-10), F.lit(100)).alias("in"),
+        street_matches("s", F.lit("OAK ST"), F.lit("OAK")).alias("st"),
+    ).collect()
+    assert [(r["in"], r.st) for r in got] == [(True, True), (True, True), (None, True), (True, True), (False, False), (None, True)]
+
+
+def test_row_filters(spark):
+    from curbline.operators import filter_matched, filter_years
+
+    df = spark.createDataFrame([("2015", "1"), ("2020", ""), ("2017 12:00", None), ("2019", "7")], "y string, p string")
+    assert [r.y for r in filter_years(df, "y").collect()] == ["2015", "2019"]
+    assert [r.p for r in filter_matched(df, "p").collect()] == ["1", "7"]
