@@ -30,6 +30,18 @@ def bucket_of(c, bits: int = BUCKET_BITS):
     return F.shiftright(c.cast("bigint"), bits)
 
 
+def wide_ranges_exist(intervals: DataFrame, lo: str, hi: str, bits: int = BUCKET_BITS, max_buckets: int = MAX_BUCKETS) -> bool:
+    """Whether any valid interval spans more than ``max_buckets`` buckets.
+
+    A small job over the interval side only; it decides at planning time
+    whether the exact key-only branch is needed, so the large side is
+    never scanned or shuffled for a branch that would match nothing.
+    """
+    span = bucket_of(F.col(hi), bits) - bucket_of(F.col(lo), bits) + 1
+    valid = F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi))
+    return not intervals.where(valid & (span > max_buckets)).isEmpty()
+
+
 def range_join(
     points: DataFrame,
     intervals: DataFrame,
@@ -57,7 +69,7 @@ def range_join(
     joined = pts.join(narrow, on=keys + ["_bucket"], how="inner").where(cond).drop("_bucket")
 
     wide = iv.where(span > max_buckets)
-    if wide.limit(1).count() > 0:
+    if wide_ranges_exist(intervals, lo, hi, bits, max_buckets):
         out_cols = joined.columns
         rest = points.where(F.col(point).isNotNull()).join(wide, on=keys, how="inner").where(cond)
         joined = joined.unionByName(rest.select(*out_cols))

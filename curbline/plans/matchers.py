@@ -28,6 +28,7 @@ from curbline.operators import (
     year_counts,
     zero_fill,
 )
+from curbline.operators.range_join import wide_ranges_exist
 from curbline.plans.inputs import Inputs
 from curbline.plans.trend import REPORT_COLUMNS
 from curbline.sources import ticket_address_fields
@@ -93,8 +94,8 @@ def _int_sql(col: str) -> str:
 # The all-ranges match as one Spark SQL statement.  Each centerline side
 # range is cut into buckets of 256 house numbers so the join is an
 # equi-join on name, side and bucket; a range spanning more than 256
-# buckets is joined on name and side alone (second branch), which keeps
-# the result exact for any bound.
+# buckets is joined on name and side alone (the branch below, added only
+# when such ranges exist), which keeps the result exact for any bound.
 MATCHED_SEGMENT_IDS_SQL = """
 WITH seg AS (
     SELECT physical_id, name, s.parity AS parity, s.lo AS lo, s.hi AS hi
@@ -118,7 +119,9 @@ WITH seg AS (
 )
 SELECT n.physical_id FROM tk JOIN narrow n
     ON tk.name = n.name AND tk.parity = n.parity AND tk.bucket = n.bucket AND tk.house BETWEEN n.lo AND n.hi
-UNION ALL
+{wide_branch}"""
+
+WIDE_BRANCH_SQL = """UNION ALL
 SELECT w.physical_id FROM tk JOIN wide w
     ON tk.name = w.name AND tk.parity = w.parity AND tk.house BETWEEN w.lo AND w.hi
 """
@@ -126,7 +129,9 @@ SELECT w.physical_id FROM tk JOIN wide w
 
 def matched_segment_ids_from(spark: SparkSession, tickets: DataFrame, centerline: DataFrame) -> DataFrame:
     """The all-ranges match in Spark SQL over two named views: one id per pair."""
+    wide = wide_ranges_exist(all_ranges_intervals(centerline), "lo", "hi")
     query = MATCHED_SEGMENT_IDS_SQL.format(
+        wide_branch=WIDE_BRANCH_SQL if wide else "",
         centerline="{centerline}",
         tickets="{tickets}",
         house=_int_sql("house_number"),

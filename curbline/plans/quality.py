@@ -127,6 +127,29 @@ def unmatched_reason_counts(unmatched: DataFrame) -> DataFrame:
     return unmatched.groupBy("reason").agg(_count("tickets"))
 
 
+def unmatched_reason_counts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ticket rows the flagship matcher rejects, per first failing test."""
+    return unmatched_reason_counts(unmatched_tickets(spark, base))
+
+
+def late_ticket_loads(spark: SparkSession, base: str) -> DataFrame:
+    """Per report year, tickets and how many were loaded after that year ended.
+
+    A ticket is late when its ``loaded_at`` instant is at or after January 1
+    (UTC) of the year following its issue year, i.e. it changes a year that
+    a report may already have published.
+    """
+    t = Inputs(spark, base).tickets().select(year_suffix("issue_date").alias("year"), "loaded_at")
+    t = t.where(year_slot("year").isNotNull())
+    next_year = F.make_timestamp(
+        F.col("year").cast("int") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+    )
+    out = t.groupBy("year").agg(
+        _count("tickets"), F.count_if(F.col("loaded_at") >= next_year).cast("bigint").alias("late")
+    )
+    return out.withColumn("late_pct", F.col("late") / F.col("tickets") * 100.0)
+
+
 def write_unmatched(unmatched: DataFrame, path: str) -> None:
     """Write the rejected rows with their reason as a Parquet table; refuse an existing path."""
     unmatched.write.mode("errorifexists").parquet(path)

@@ -125,3 +125,18 @@ def test_wide_ranges_are_matched_exactly(spark):
     assert got == [(1, "7"), (3, "7")]
     got = sorted((r.summons_number, r.physical_id) for r in match_first_range(t, centerline).collect())
     assert got == [(1, "7")]
+
+
+def test_sql_range_join_handles_wide_ranges(spark):
+    from curbline.plans.matchers import matched_segment_ids_from
+
+    centerline = spark.createDataFrame(
+        [(7, 0, "1", "LONG RD", "LONG", "1", "99999999", "2", "100000000"), (8, 1, "1", "LONG RD", "LONG", "1", "9", "2", "10")],
+        SEGMENT_SCHEMA,
+    )
+    t = spark.createDataFrame(
+        [(1, "NY", "12345677", "LONG RD"), (2, "NY", "100000001", "LONG RD"), (3, "NY", "3", "LONG")],
+        "summons_number bigint, violation_county string, house_number string, street_name string",
+    )
+    got = sorted(r.physical_id for r in matched_segment_ids_from(spark, t, centerline).collect())
+    assert got == ["7", "7", "8"]
