@@ -158,3 +158,22 @@ def test_command_line_jobs_from_raw_files(spark, data_root, scratch):
     run_complaint_summary(spark, f"{scratch}/complaints", f"{scratch}/summary")
     lines = [r.value for r in spark.read.text(f"{scratch}/summary").collect()]
     assert len(lines) == complaint_summary_from(complaints).count()
+
+
+def test_unmatched_quarantine_table_and_reason_counts(spark, data_root, scratch):
+    from curbline.plans.inputs import Inputs
+    from curbline.plans.quality import unmatched_reason_counts, unmatched_tickets_from, write_reason_counts, write_unmatched
+
+    i = Inputs(spark, f"{data_root}/odd")
+    rejected = unmatched_tickets_from(i.tickets(), i.street_index())
+    write_unmatched(rejected, f"{scratch}/rejected")
+    with pytest.raises(Exception):
+        write_unmatched(rejected, f"{scratch}/rejected")
+    back = spark.read.parquet(f"{scratch}/rejected")
+    assert same_rows(rows(back), rows(rejected))
+    counts = {r.reason: r.tickets for r in unmatched_reason_counts(back).collect()}
+    assert set(counts) <= {"county", "house", "street", "range", "id"}
+    assert sum(counts.values()) == back.count()
+    write_reason_counts(back, f"{scratch}/reasons")
+    lines = sorted(r.value for r in spark.read.text(f"{scratch}/reasons").collect())
+    assert lines == sorted(f"{k},{v}" for k, v in counts.items())
