@@ -242,6 +242,29 @@ def universe_drift(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def index_line_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Street keys listed on several lines of one lookup file.
+
+    Only the last line counts when the lookup is parsed; this lists, per
+    file and key, the line kept and the earlier lines that are ignored.
+    """
+    lines = Inputs(spark, base).index_lines().select(
+        "file_name", "line_no", F.substring_index("line", ",", 1).alias("street")
+    ).distinct()
+    per_key = lines.groupBy("file_name", "street").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.max("line_no").alias("kept_line"),
+        F.array_sort(F.collect_list("line_no")).alias("all_lines"),
+    )
+    return per_key.where(F.col("lines") > 1).select(
+        "file_name",
+        "street",
+        "lines",
+        "kept_line",
+        F.filter("all_lines", lambda x: x != F.col("kept_line")).alias("dropped_lines"),
+    )
+
+
 def range_gaps_job(spark: SparkSession, base: str) -> DataFrame:
     """Holes between consecutive house ranges of each street side."""
     return range_gaps(Inputs(spark, base).centerline())

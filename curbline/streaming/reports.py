@@ -46,10 +46,24 @@ def read_new_files(spark: SparkSession, folder: str, schema: StructType, glob: s
     return reader.parquet(folder)
 
 
-def _publisher(run: StreamRun, finish):
+def _delete_folder(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _publisher(run: StreamRun, finish, keep: int = 2):
+    written: list[str] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own folder makes a replayed batch idempotent.
-        finish(batch).write.mode("overwrite").parquet(f"{run.publish}/batch_id={batch_id}")
+        folder = f"{run.publish}/batch_id={batch_id}"
+        finish(batch).write.mode("overwrite").parquet(folder)
+        if folder not in written:
+            written.append(folder)
+        # Older versions written by this run are no longer the latest report.
+        while len(written) > keep:
+            _delete_folder(batch.sparkSession, written.pop(0))
 
     return publish
 

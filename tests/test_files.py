@@ -177,3 +177,23 @@ def test_unmatched_quarantine_table_and_reason_counts(spark, data_root, scratch)
     write_reason_counts(back, f"{scratch}/reasons")
     lines = sorted(r.value for r in spark.read.text(f"{scratch}/reasons").collect())
     assert lines == sorted(f"{k},{v}" for k, v in counts.items())
+
+
+def test_index_line_duplicates(spark, scratch):
+    from curbline.plans.quality import index_line_duplicates
+
+    folder = f"{scratch}/data"
+    lines = spark.createDataFrame(
+        [
+            ("boro_1.csv", 1, "OAK ST,[[1], ['a'], [], []]"),
+            ("boro_1.csv", 4, "OAK ST,[[2], ['b'], [], []]"),
+            ("boro_1.csv", 9, "OAK ST,[[3], ['c'], [], []]"),
+            ("boro_1.csv", 9, "OAK ST,[[3], ['c'], [], []]"),  # a copied row counts once
+            ("boro_2.csv", 2, "OAK ST,[[1], ['a'], [], []]"),
+            ("boro_2.csv", 3, "ELM RD,[[1], ['a'], [], []]"),
+        ],
+        "file_name string, line_no bigint, line string",
+    )
+    lines.write.parquet(f"{folder}/street_index.parquet")
+    got = [tuple(r) for r in index_line_duplicates(spark, folder).collect()]
+    assert got == [("boro_1.csv", "OAK ST", 3, 9, [1, 4])]

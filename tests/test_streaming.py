@@ -63,3 +63,5 @@ def test_complaint_summary_stream_keeps_companies_exact(spark, data_root, scratc
     got = rows(run.latest(spark))
     expected = rows(complaint_summary_from(read_table(spark, base, "consumer_complaints")))
     assert same_rows(got, expected)
+    # Four batches ran; only the two newest published versions are kept.
+    assert sorted(p for p in os.listdir(f"{scratch}/pub") if p.startswith("batch_id=")) == ["batch_id=2", "batch_id=3"]
