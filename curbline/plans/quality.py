@@ -29,6 +29,7 @@ from curbline.operators import (
     segment_universe,
 )
 from curbline.plans.inputs import Inputs
+from curbline.storage import materialize
 from curbline.sources import write_lines
 
 
@@ -166,7 +167,10 @@ def matcher_agreement_from(tickets: DataFrame, centerline: DataFrame, index: Dat
     matchers run on those addresses and the row counts are summed per
     outcome.
     """
-    addr = tickets.groupBy("violation_county", "house_number", "street_name").agg(F.count(F.lit(1)).alias("n"))
+    addr = materialize(
+        tickets.groupBy("violation_county", "house_number", "street_name").agg(F.count(F.lit(1)).alias("n")),
+        "ticket-addresses",
+    )
     keyed = addr.select(
         "n",
         F.col("street_name").alias("name"),

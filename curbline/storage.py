@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,3 +35,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the checkpoint root for one run of ``label``."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    For an intermediate table that several branches of a plan consume:
+    Spark would otherwise recompute it (rescanning its inputs) once per
+    branch.  The written copy also cuts the lineage, so a lost executor
+    does not force the upstream work to rerun, and gives the optimizer
+    real size statistics for the joins that follow.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
