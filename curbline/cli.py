@@ -6,7 +6,13 @@
 
     spark-submit --py-files curbline.zip curbline/cli.py complaint-summary --complaints <CSV> --out <new folder>
 
-Both jobs refuse to overwrite an existing output folder.
+    spark-submit --py-files curbline.zip curbline/cli.py stream-trend \\
+        --landing <folder where ticket CSV files land> --index <boro_*.csv files> \\
+        --segments <segment id list> --checkpoint <shared folder> --publish <shared folder>
+
+The batch jobs refuse to overwrite an existing output folder.  The stream
+keeps its state under --checkpoint, resumes from it after a stop, and
+publishes the complete report after every micro-batch under --publish.
 """
 
 from __future__ import annotations
@@ -18,13 +24,16 @@ from pyspark.sql import SparkSession
 from curbline.plans.complaints import complaint_summary_from, write_complaint_summary
 from curbline.plans.trend import trend_report_from, write_trend_report
 from curbline.sources import (
+    TICKETS,
     parse_segment_list,
     parse_street_index,
     read_complaints,
     read_street_index_lines,
     read_tickets,
     scan_lines,
+    text_schema,
 )
+from curbline.streaming import StreamRun, read_new_files, start_segment_trend
 
 
 def run_trend_report(spark: SparkSession, tickets: str, index: list[str], segments: str, out: str) -> None:
@@ -42,6 +51,30 @@ def run_complaint_summary(spark: SparkSession, complaints: str, out: str) -> Non
     write_complaint_summary(complaint_summary_from(read_complaints(spark, complaints, fmt="csv")), out)
 
 
+def run_stream_trend(
+    spark: SparkSession,
+    landing: str,
+    index: list[str],
+    segments: str,
+    checkpoint: str,
+    publish: str,
+    trigger: str = "1 minute",
+    once: bool = False,
+):
+    """Keep the trend report current over ticket CSV files landing in a folder."""
+    stream = read_new_files(spark, landing, text_schema(TICKETS), fmt="csv")
+    query = start_segment_trend(
+        stream,
+        parse_street_index(read_street_index_lines(spark, index)),
+        parse_segment_list(scan_lines(spark, segments)),
+        StreamRun(checkpoint=checkpoint, publish=publish),
+        available_now=once,
+        processing_time=None if once else trigger,
+    )
+    query.awaitTermination()
+    return query
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="curbline")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -50,6 +83,14 @@ def main(argv: list[str] | None = None) -> None:
     tr.add_argument("--index", required=True, nargs="+")
     tr.add_argument("--segments", required=True)
     tr.add_argument("--out", required=True)
+    st = sub.add_parser("stream-trend")
+    st.add_argument("--landing", required=True)
+    st.add_argument("--index", required=True, nargs="+")
+    st.add_argument("--segments", required=True)
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--publish", required=True)
+    st.add_argument("--trigger", default="1 minute")
+    st.add_argument("--once", action="store_true", help="process the files present, then stop")
     cs = sub.add_parser("complaint-summary")
     cs.add_argument("--complaints", required=True)
     cs.add_argument("--out", required=True)
@@ -57,6 +98,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"curbline-{args.job}").getOrCreate()
     if args.job == "trend-report":
         run_trend_report(spark, args.tickets, args.index, args.segments, args.out)
+    elif args.job == "stream-trend":
+        run_stream_trend(
+            spark, args.landing, args.index, args.segments, args.checkpoint, args.publish, args.trigger, args.once
+        )
     else:
         run_complaint_summary(spark, args.complaints, args.out)
 

@@ -15,6 +15,7 @@ from curbline.sources.tables import (
     read_table,
     read_tickets,
     table_path,
+    text_schema,
 )
 
 __all__ = [
@@ -35,6 +36,7 @@ __all__ = [
     "read_tickets",
     "scan_lines",
     "table_path",
+    "text_schema",
     "ticket_address_fields",
     "write_csv",
     "write_lines",

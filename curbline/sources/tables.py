@@ -50,6 +50,11 @@ SCHEMAS = {
 }
 
 
+def text_schema(name: str) -> str:
+    """The declared columns of table ``name``, all as text (raw CSV delivery)."""
+    return ", ".join(f"{c.split()[0]} string" for c in SCHEMAS[name].split(", "))
+
+
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` stored as Parquet under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"

@@ -36,14 +36,29 @@ class StreamRun:
         return listing.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def read_new_files(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """A stream of rows from Parquet files that land in ``folder``."""
+def read_new_files(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    glob: str | None = None,
+    max_files: int | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """A stream of rows from files that land in ``folder``.
+
+    ``fmt='csv'`` reads delivered CSV files that each start with a header
+    line, every column as text under the names of ``schema``.
+    """
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if fmt == "csv":
+        return reader.option("header", True).option("escape", '"').csv(folder)
+    if fmt == "parquet":
+        return reader.parquet(folder)
+    raise ValueError(f"unknown stream format {fmt!r}")
 
 
 def _delete_folder(spark: SparkSession, folder: str) -> None:

@@ -65,3 +65,34 @@ def test_complaint_summary_stream_keeps_companies_exact(spark, data_root, scratc
     assert same_rows(got, expected)
     # Four batches ran; only the two newest published versions are kept.
     assert sorted(p for p in os.listdir(f"{scratch}/pub") if p.startswith("batch_id=")) == ["batch_id=2", "batch_id=3"]
+
+
+def test_stream_trend_over_landing_csv_files(spark, data_root, scratch):
+    """Ticket CSV files landing in a folder keep the report equal to the batch report."""
+    import os
+
+    from curbline.cli import run_stream_trend
+
+    base = f"{data_root}/sf0.001"
+    i = Inputs(spark, base)
+    tickets = read_table(spark, base, "parking_tickets")
+    (
+        tickets.repartition(3)
+        .write.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{scratch}/landing")
+    )
+    os.makedirs(f"{scratch}/index")
+    for r in read_table(spark, base, "street_index").orderBy("file_name", "line_no").collect():
+        with open(f"{scratch}/index/{r.file_name}", "a") as f:
+            f.write(r.line + "\n")
+    with open(f"{scratch}/ids.txt", "w", newline="") as f:
+        for r in read_table(spark, base, "segment_list").collect():
+            f.write(r.line + "\n")
+    run_stream_trend(
+        spark, f"{scratch}/landing", [f"{scratch}/index"], f"{scratch}/ids.txt", f"{scratch}/ckpt", f"{scratch}/pub", once=True
+    )
+    got = rows(StreamRun(checkpoint=f"{scratch}/ckpt", publish=f"{scratch}/pub").latest(spark).orderBy("physical_id"))
+    assert got == rows(trend_report_from(i.tickets(), i.street_index(), i.universe()))
