@@ -18,6 +18,8 @@ from curbline.operators.matching import (
     ceiling_matched_groups,
     first_range_addresses,
     first_range_intervals,
+    first_range_lookup,
+    first_range_winners,
     known_street_tickets,
     match_all_ranges,
     match_ceiling,
@@ -51,6 +53,8 @@ __all__ = [
     "filter_years",
     "first_range_addresses",
     "first_range_intervals",
+    "first_range_lookup",
+    "first_range_winners",
     "in_side_range",
     "known_street_tickets",
     "match_all_ranges",

@@ -28,7 +28,7 @@ from curbline.functions import (
     normalize_street,
 )
 from curbline.operators.filters import filter_known_county, filter_matched, filter_valid_house
-from curbline.operators.range_join import range_join
+from curbline.operators.range_join import range_join, wide_ranges_exist
 
 _LONG_MAX = 2**63 - 1
 CEILING_KEYS = ["borough", "street", "parity"]
@@ -218,6 +218,50 @@ def all_ranges_intervals(centerline: DataFrame) -> DataFrame:
     return _side_intervals(with_names, lenient_int, F.col("_name"))
 
 
+def first_range_winners(centerline: DataFrame, wide: bool | None = None) -> DataFrame:
+    """Disjoint house intervals per street side, each with its first containing record.
+
+    Overlapping side ranges are cut at every range start and every range
+    end + 1; no piece then straddles a range edge, so each piece is inside
+    or outside every range, and its winner is the containing record with
+    the smallest line number.  The pieces depend on the centerline alone,
+    so matching tickets becomes one range lookup with at most one hit.
+    Returns ``street, parity, lo, hi, physical_id, line_no``.  ``wide`` is
+    passed on to :func:`range_join` (see :func:`first_range_lookup`).
+    """
+    iv = first_range_intervals(centerline).where(F.col("lo") <= F.col("hi"))
+    ends = iv.select(
+        "street",
+        "parity",
+        F.explode(F.array(F.col("lo"), F.when(F.col("hi") < F.lit(_LONG_MAX), F.col("hi") + 1))).alias("start"),
+    ).where(F.col("start").isNotNull())
+    # The next boundary strictly above each one; repeated boundaries give
+    # identical pieces, which the aggregation below merges.
+    w = Window.partitionBy("street", "parity").orderBy("start").rangeBetween(1, Window.unboundedFollowing)
+    pieces = ends.select(
+        "street",
+        "parity",
+        F.col("start").alias("p_lo"),
+        F.coalesce(F.min("start").over(w) - 1, F.lit(_LONG_MAX).cast("bigint")).alias("p_hi"),
+    )
+    covering = range_join(pieces, iv, ["street", "parity"], "p_lo", "lo", "hi", wide=wide)
+    return covering.groupBy("street", "parity", "p_lo", "p_hi").agg(
+        F.min_by("physical_id", "line_no").alias("physical_id"), F.min("line_no").alias("line_no")
+    ).select("street", "parity", F.col("p_lo").alias("lo"), F.col("p_hi").alias("hi"), "physical_id", "line_no")
+
+
+def first_range_lookup(points: DataFrame, centerline: DataFrame) -> DataFrame:
+    """Join points (``street, parity, house``, ...) to their first containing record.
+
+    A winner piece lies inside a range that contains it, so pieces are
+    never wider than the widest range: one cheap check on the ranges (a
+    scan, no shuffle) serves both range joins.
+    """
+    wide = wide_ranges_exist(first_range_intervals(centerline), "lo", "hi")
+    winners = first_range_winners(centerline, wide).drop("line_no")
+    return range_join(points, winners, ["street", "parity"], "house", "lo", "hi", wide=wide).drop("lo", "hi")
+
+
 def first_range_addresses(addresses: DataFrame, centerline: DataFrame) -> DataFrame:
     """Per distinct ``(street, house)``, the containing record with the smallest line number.
 
@@ -225,29 +269,27 @@ def first_range_addresses(addresses: DataFrame, centerline: DataFrame) -> DataFr
     digits).  Returns ``street, house, physical_id``.
     """
     pts = addresses.select("street", "house").distinct().withColumn("parity", house_parity(F.col("house")))
-    pairs = range_join(pts, first_range_intervals(centerline), ["street", "parity"], "house", "lo", "hi")
-    return pairs.groupBy("street", "house").agg(F.min_by("physical_id", "line_no").alias("physical_id"))
+    return first_range_lookup(pts, centerline).select("street", "house", "physical_id")
 
 
 def match_first_range(tickets: DataFrame, centerline: DataFrame) -> DataFrame:
     """Each ticket's first containing centerline record in file order.
 
-    Distinct addresses are resolved first (so the choice of the first
-    record is a small aggregation per address, not per ticket) and joined
-    back; repeated ticket rows stay repeated.  Returns ``summons_number,
-    house_number, street_name, physical_id``.
+    Tickets are looked up in the disjoint winner intervals of
+    :func:`first_range_winners`: one scan, at most one hit per ticket row,
+    no join back.  Repeated ticket rows stay repeated.  Returns
+    ``summons_number, house_number, street_name, physical_id``.
     """
+    house = house_digits("house_number")
     t = tickets.select(
         "summons_number",
         "house_number",
         "street_name",
         F.col("street_name").alias("street"),
-        house_digits("house_number").alias("house"),
+        house.alias("house"),
+        house_parity(house).alias("parity"),
     ).where(F.col("house").isNotNull() & F.col("street").isNotNull())
-    resolved = first_range_addresses(t, centerline)
-    return t.join(resolved, ["street", "house"], "inner").select(
-        "summons_number", "house_number", "street_name", "physical_id"
-    )
+    return first_range_lookup(t, centerline).select("summons_number", "house_number", "street_name", "physical_id")
 
 
 def all_ranges_points(tickets: DataFrame, *extra: str) -> DataFrame:

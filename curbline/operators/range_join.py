@@ -51,6 +51,7 @@ def range_join(
     hi: str,
     bits: int = BUCKET_BITS,
     max_buckets: int = MAX_BUCKETS,
+    wide: bool | None = None,
 ) -> DataFrame:
     """Inner join of ``points`` and ``intervals`` on ``keys`` with ``lo <= point <= hi``.
 
@@ -58,6 +59,8 @@ def range_join(
     share column names.  Intervals with ``lo > hi`` or a NULL end match
     nothing; points with a NULL value match nothing.  Every matching pair
     gives one row, so overlapping intervals give several rows per point.
+    ``wide`` tells whether over-wide intervals may exist when the caller
+    already knows; by default it is checked on ``intervals``.
     """
     keys = list(keys)
     iv = intervals.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
@@ -69,7 +72,9 @@ def range_join(
     joined = pts.join(narrow, on=keys + ["_bucket"], how="inner").where(cond).drop("_bucket")
 
     wide = iv.where(span > max_buckets)
-    if wide_ranges_exist(intervals, lo, hi, bits, max_buckets):
+    if wide is None:
+        wide = wide_ranges_exist(intervals, lo, hi, bits, max_buckets)
+    if wide:
         out_cols = joined.columns
         rest = points.where(F.col(point).isNotNull()).join(wide, on=keys, how="inner").where(cond)
         joined = joined.unionByName(rest.select(*out_cols))
