@@ -79,3 +79,39 @@ def range_join(
         rest = points.where(F.col(point).isNotNull()).join(wide, on=keys, how="inner").where(cond)
         joined = joined.unionByName(rest.select(*out_cols))
     return joined
+
+
+def range_left_join(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    point: str,
+    lo: str,
+    hi: str,
+    bits: int = BUCKET_BITS,
+    max_buckets: int = MAX_BUCKETS,
+) -> DataFrame:
+    """Left outer version of :func:`range_join`: unmatched points keep NULL interval columns.
+
+    Meant for disjoint intervals, where every point gets exactly one row.
+    With bucketed intervals only, the residual range test is part of the
+    outer-join condition, so the points are scanned once.  If over-wide
+    intervals exist, distinct points are matched with :func:`range_join`
+    and joined back, which stays exact.
+    """
+    keys = list(keys)
+    iv = intervals.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
+    if wide_ranges_exist(iv, lo, hi, bits, max_buckets):
+        pts = points.select(*keys, point).where(F.col(point).isNotNull()).distinct()
+        hits = range_join(pts, iv, keys, point, lo, hi, bits, max_buckets, wide=True)
+        return points.join(hits, on=keys + [point], how="left")
+    b_lo, b_hi = bucket_of(F.col(lo), bits), bucket_of(F.col(hi), bits)
+    narrow = iv.withColumn("_bucket", F.explode(F.sequence(b_lo, b_hi)))
+    pts = points.withColumn("_bucket", bucket_of(F.col(point), bits))
+    p, n = pts.alias("_p"), narrow.alias("_n")
+    cond = [F.col(f"_p.{k}") == F.col(f"_n.{k}") for k in keys + ["_bucket"]]
+    cond.append(F.col(f"_p.{point}") >= F.col(f"_n.{lo}"))
+    cond.append(F.col(f"_p.{point}") <= F.col(f"_n.{hi}"))
+    joined = p.join(n, on=cond, how="left")
+    rest = [c for c in narrow.columns if c not in keys and c != "_bucket"]
+    return joined.select(*[F.col(f"_p.{c}") for c in points.columns], *[F.col(f"_n.{c}") for c in rest])

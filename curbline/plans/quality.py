@@ -28,6 +28,7 @@ from curbline.operators import (
     range_join,
     segment_universe,
 )
+from curbline.operators.range_join import range_left_join
 from curbline.plans.inputs import Inputs
 from curbline.storage import materialize
 from curbline.sources import write_lines
@@ -92,19 +93,14 @@ def unmatched_tickets_from(tickets: DataFrame, index: DataFrame) -> DataFrame:
     """Tickets the ceiling matcher drops, with the first reason it fails.
 
     Reasons in order: ``county``, ``house``, ``street``, ``range``, ``id``.
-    The lookup is run once per distinct address, and tickets pick up the
-    result with a left join on the address.
+    One scan: tickets meet the street-key set and the disjoint ceiling
+    intervals in two left joins, each ticket getting at most one interval.
     """
     keyed = ceiling_keys(tickets.select("summons_number", "violation_county", "house_number", "street_name"))
     street_keys = index.select("borough", "street").distinct().withColumn("_known", F.lit(True))
-    addresses = keyed.where(F.col("borough").isNotNull() & F.col("house").isNotNull()).select(
-        "borough", "street", "house", "parity"
-    ).distinct()
-    iv = ceiling_intervals(index).select("borough", "street", "parity", "lo", "hi", "physical_id")
-    placed = range_join(addresses, iv, ["borough", "street", "parity"], "house", "lo", "hi").select(
-        "borough", "street", "house", F.col("physical_id").alias("_pid")
-    )
-    joined = keyed.join(street_keys, ["borough", "street"], "left").join(placed, ["borough", "street", "house"], "left")
+    iv = ceiling_intervals(index).select("borough", "street", "parity", "lo", "hi", F.col("physical_id").alias("_pid"))
+    known = keyed.join(street_keys, ["borough", "street"], "left")
+    placed = range_left_join(known, iv, ["borough", "street", "parity"], "house", "lo", "hi")
     reason = (
         F.when(F.col("borough").isNull(), "county")
         .when(F.col("house").isNull(), "house")
@@ -112,7 +108,7 @@ def unmatched_tickets_from(tickets: DataFrame, index: DataFrame) -> DataFrame:
         .when(F.col("_pid").isNull(), "range")
         .when(F.col("_pid") == "", "id")
     )
-    return joined.select("summons_number", "violation_county", "house_number", "street_name", reason.alias("reason")).where(
+    return placed.select("summons_number", "violation_county", "house_number", "street_name", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
 

@@ -140,3 +140,19 @@ def test_sql_range_join_handles_wide_ranges(spark):
     )
     got = sorted(r.physical_id for r in matched_segment_ids_from(spark, t, centerline).collect())
     assert got == ["7", "7", "8"]
+
+
+@pytest.mark.parametrize("hi_wide", [False, True])
+def test_range_left_join_keeps_every_point_once(spark, hi_wide):
+    from curbline.operators.range_join import range_left_join
+
+    top = 10**12 if hi_wide else 500
+    intervals = spark.createDataFrame(
+        [("A", 0, 100, "x"), ("A", 101, top, "y"), ("B", 5, 9, "z")], "k string, lo bigint, hi bigint, id string"
+    )
+    points = spark.createDataFrame(
+        [(1, "A", 50), (2, "A", 101), (3, "A", 400), (4, "B", 4), (5, "C", 7), (6, "A", None), (7, "A", 50)],
+        "pid int, k string, p bigint",
+    )
+    got = sorted((r.pid, r.id) for r in range_left_join(points, intervals, ["k"], "p", "lo", "hi").collect())
+    assert got == [(1, "x"), (2, "y"), (3, "y"), (4, None), (5, None), (6, None), (7, "x")]
