@@ -21,16 +21,14 @@ from curbline.operators import (
     build_street_index,
     ceiling_intervals,
     ceiling_keys,
-    ceiling_lookup,
-    first_range_addresses,
+    first_range_intervals,
+    first_range_winners,
     overlapping_ranges,
     range_gaps,
-    range_join,
     segment_universe,
 )
-from curbline.operators.range_join import range_left_join
+from curbline.operators.range_join import range_left_join, wide_ranges_exist
 from curbline.plans.inputs import Inputs
-from curbline.storage import materialize
 from curbline.sources import write_lines
 
 
@@ -159,55 +157,51 @@ def matcher_agreement_from(tickets: DataFrame, centerline: DataFrame, index: Dat
     """How the three rules compare on every ticket row.
 
     Every rule depends only on the ticket's county, house number and street
-    text, so tickets are first counted per distinct triple; the three
-    matchers run on those addresses and the row counts are summed per
-    outcome.
+    text, so tickets are first counted per distinct triple (map-side
+    combined).  Each address row then meets the disjoint ceiling intervals
+    and first-range winner intervals in left range joins (at most one hit
+    each) and the all-ranges intervals last (any number of hits), and one
+    aggregation counts the pairs; the tickets are scanned once.
     """
-    addr = materialize(
-        tickets.groupBy("violation_county", "house_number", "street_name").agg(F.count(F.lit(1)).alias("n")),
-        "ticket-addresses",
-    )
+    addr = tickets.groupBy("violation_county", "house_number", "street_name").agg(F.count(F.lit(1)).alias("n"))
     keyed = addr.select(
+        "violation_county",
+        "house_number",
+        "street_name",
         "n",
         F.col("street_name").alias("name"),
         lenient_int("house_number").cast("bigint").alias("h1"),
+        house_parity(lenient_int("house_number")).alias("p1"),
         house_digits("house_number").alias("h2"),
+        house_parity(house_digits("house_number")).alias("p2"),
         borough_code("violation_county").alias("borough"),
         F.upper("street_name").alias("ustreet"),
     )
-
-    # all ranges: number of pairs per (name, 32-bit house)
-    p1 = keyed.where(F.col("h1").isNotNull() & F.col("name").isNotNull()).select(
-        F.col("name").alias("street"), F.col("h1").alias("house"), house_parity(F.col("h1")).alias("parity")
-    ).distinct()
-    j1 = (
-        range_join(p1, all_ranges_intervals(centerline).drop("line_no"), ["street", "parity"], "house", "lo", "hi")
-        .groupBy("street", "house")
-        .agg(F.count(F.lit(1)).alias("pairs"))
-        .select(F.col("street").alias("name"), F.col("house").alias("h1"), "pairs")
+    ceiling = ceiling_intervals(index).select(
+        "borough", F.col("street").alias("ustreet"), F.col("parity").alias("p2"), F.col("lo").alias("c_lo"),
+        F.col("hi").alias("c_hi"), F.col("physical_id").alias("id3"),
     )
-    # first range: id per (name, digits house)
-    p2 = keyed.where(F.col("h2").isNotNull() & F.col("name").isNotNull()).select(
-        F.col("name").alias("street"), F.col("h2").alias("house")
+    with3 = range_left_join(keyed, ceiling, ["borough", "ustreet", "p2"], "h2", "c_lo", "c_hi")
+    wide = wide_ranges_exist(first_range_intervals(centerline), "lo", "hi")
+    winners = first_range_winners(centerline, wide).select(
+        F.col("street").alias("name"), F.col("parity").alias("p2"), F.col("lo").alias("f_lo"),
+        F.col("hi").alias("f_hi"), F.col("physical_id").alias("id2"),
     )
-    j2 = first_range_addresses(p2, centerline).select(
-        F.col("street").alias("name"), F.col("house").alias("h2"), F.col("physical_id").alias("id2")
+    with2 = range_left_join(with3, winners, ["name", "p2"], "h2", "f_lo", "f_hi")
+    ranges = all_ranges_intervals(centerline).select(
+        F.col("street").alias("name"), F.col("parity").alias("p1"), F.col("lo").alias("a_lo"),
+        F.col("hi").alias("a_hi"), F.col("physical_id").alias("id1"),
     )
-    # ceiling: id per (borough, upper street, digits house)
-    p3 = keyed.where(F.col("borough").isNotNull() & F.col("h2").isNotNull()).select(
-        "borough", F.col("ustreet").alias("street"), F.col("h2").alias("house"), house_parity(F.col("h2")).alias("parity")
-    ).distinct()
-    j3 = ceiling_lookup(p3, ceiling_intervals(index)).select(
-        "borough", F.col("street").alias("ustreet"), F.col("house").alias("h2"), F.col("physical_id").alias("id3")
+    with1 = range_left_join(with2, ranges, ["name", "p1"], "h1", "a_lo", "a_hi")
+    per_address = with1.groupBy("violation_county", "house_number", "street_name", "n", "id2", "id3").agg(
+        F.count("id1").alias("pairs")
     )
-
-    joined = keyed.join(j1, ["name", "h1"], "left").join(j2, ["name", "h2"], "left").join(j3, ["borough", "ustreet", "h2"], "left")
-    outcome = joined.select(
+    outcome = per_address.select(
         "n",
-        F.when(F.col("pairs").isNull(), "0").when(F.col("pairs") == 1, "1").otherwise("many").alias("all_ranges"),
+        F.when(F.col("pairs") == 0, "0").when(F.col("pairs") == 1, "1").otherwise("many").alias("all_ranges"),
         F.col("id2").isNotNull().alias("first_range"),
-        F.col("id3").isNotNull().alias("ceiling"),
-        F.coalesce(F.col("id2") == F.col("id3"), F.lit(False)).alias("same_id"),
+        (F.col("id3").isNotNull() & (F.col("id3") != "")).alias("ceiling"),
+        F.coalesce((F.col("id2") == F.col("id3")) & (F.col("id3") != ""), F.lit(False)).alias("same_id"),
     )
     return outcome.groupBy("all_ranges", "first_range", "ceiling", "same_id").agg(F.sum("n").cast("bigint").alias("tickets"))
 
