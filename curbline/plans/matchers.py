@@ -16,7 +16,7 @@ from curbline.operators import (
     all_ranges_intervals,
     build_street_index,
     count_by,
-    first_range_lookup,
+    first_range_intervals,
     known_street_tickets,
     match_all_ranges,
     match_first_range,
@@ -184,16 +184,19 @@ def all_ranges_pair_counts(tickets: DataFrame, centerline: DataFrame, with_slot:
 def first_range_counts(tickets: DataFrame, centerline: DataFrame, with_slot: bool) -> DataFrame:
     """First-range matches, weighted: ``physical_id, [slot,] n`` per address.
 
-    Distinct address rows are looked up in the disjoint winner intervals,
-    so each meets at most one record and the tickets are scanned once.
+    Each distinct address row meets its candidate records in the range
+    join and keeps the one with the smallest line number, so the tickets
+    are scanned once and nothing is joined back.
     """
+    keys = ["street_name", "house_number", *(["slot"] if with_slot else [])]
     addr = _address_counts(tickets, with_slot)
     house = house_digits("house_number")
     pts = addr.select(
-        *(["slot"] if with_slot else []), "n", F.col("street_name").alias("street"), house.alias("house"),
-        house_parity(house).alias("parity"),
+        *keys, "n", F.col("street_name").alias("street"), house.alias("house"), house_parity(house).alias("parity")
     )
-    return first_range_lookup(pts, centerline).select("physical_id", *(["slot"] if with_slot else []), "n")
+    candidates = range_join(pts, first_range_intervals(centerline), ["street", "parity"], "house", "lo", "hi")
+    first = candidates.groupBy(*keys).agg(F.min_by("physical_id", "line_no").alias("physical_id"), F.max("n").alias("n"))
+    return first.select("physical_id", *(["slot"] if with_slot else []), "n")
 
 
 def segment_counts_first_range(spark: SparkSession, base: str) -> DataFrame:
