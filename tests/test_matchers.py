@@ -74,6 +74,16 @@ def test_first_range(tickets, centerline):
         assert got.get(i) == case[4], case
 
 
+def test_first_range_per_address(spark, centerline):
+    from curbline.operators import first_range_addresses
+
+    addresses = spark.createDataFrame(
+        [("OAK ST", 261), ("OAK ST", 261), ("OAK ST", 151), ("ELM RD", 1235), ("Oak St", 11)], "street string, house bigint"
+    )
+    got = sorted(tuple(r) for r in first_range_addresses(addresses, centerline).collect())
+    assert got == [("ELM RD", 1235, "4"), ("OAK ST", 261, "2")]
+
+
 def test_ceiling_over_derived_index(spark, tickets, centerline):
     index = build_street_index(centerline)
     keyed = ceiling_keys(tickets).where(F.col("borough").isNotNull() & F.col("house").isNotNull())
