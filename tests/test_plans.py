@@ -73,3 +73,27 @@ def test_repartitioning_changes_no_result(spark, inputs):
     a = rows(trend.trend_report_from(t, idx, u))
     b = rows(trend.trend_report_from(t.repartition(5, "street_name"), idx.repartition(3), u.repartition(2)))
     assert a == b
+
+
+def test_hot_address_is_combined_before_the_shuffle(spark, inputs):
+    """One address holding a third of all rows: whole results, map-side combining in the plan."""
+    t = inputs.tickets()
+    n = t.count()
+    idx = inputs.street_index()
+    placed = match_ceiling(t.where(F.col("street_name") == "CENTRAL PKWY"), idx).select("summons_number").limit(1)
+    hot = t.join(placed, "summons_number", "left_semi").limit(1)
+    hot = hot.withColumn("issue_date", F.lit("06/01/2017"))
+    skewed = t.unionByName(hot.select(*t.columns, F.explode(F.sequence(F.lit(1), F.lit(n // 2))).alias("_copy")).drop("_copy"))
+    assert skewed.count() == n + n // 2
+    u = inputs.universe()
+    base = {r.physical_id: r for r in trend.trend_report_from(t, idx, u).collect()}
+    got = {r.physical_id: r for r in trend.trend_report_from(skewed, idx, u).collect()}
+    hot_match = match_ceiling(hot, idx).collect()
+    assert len(hot_match) == 1
+    assert set(got) == set(base)
+    for pid, r in got.items():
+        extra = n // 2 if hot_match and pid == hot_match[0].physical_id else 0
+        assert r.count_2017 == base[pid].count_2017 + extra
+        assert r.count_2015 == base[pid].count_2015
+    plan = _plan(trend.trend_report_from(skewed, idx, u))
+    assert "partial_count" in plan
