@@ -29,6 +29,16 @@ class StreamRun:
     checkpoint: str
     publish: str
 
+    @property
+    def lookup(self) -> str:
+        """Folder for the static lookup table the stream joins against."""
+        return f"{self.checkpoint.rstrip('/')}-lookup"
+
+    @property
+    def ids(self) -> str:
+        """Folder for the static id list the published report is completed with."""
+        return f"{self.checkpoint.rstrip('/')}-ids"
+
     def latest(self, spark: SparkSession) -> DataFrame:
         """The report published after the most recent micro-batch."""
         listing = spark.read.parquet(self.publish)
@@ -83,6 +93,18 @@ def _publisher(run: StreamRun, finish, keep: int = 2):
     return publish
 
 
+def _static_intervals(index: DataFrame, run: StreamRun) -> DataFrame:
+    """Ceiling intervals written once per start and read back for every batch.
+
+    The static side of a stream-static join is re-evaluated in each
+    micro-batch; a written table makes that a plain scan instead of
+    re-parsing the lookup files, and survives executor loss.  It is
+    rewritten on every start, so a restart picks up a new lookup.
+    """
+    ceiling_intervals(index).write.mode("overwrite").parquet(run.lookup)
+    return index.sparkSession.read.parquet(run.lookup)
+
+
 def _start(agg: DataFrame, run: StreamRun, finish, available_now: bool, processing_time: str | None):
     writer = agg.writeStream.outputMode("complete").foreachBatch(_publisher(run, finish)).option(
         "checkpointLocation", run.checkpoint
@@ -108,8 +130,10 @@ def start_segment_trend(
     the complete report (zero rows and slope included) is published.
     """
     keyed = report_year_tickets(tickets).where(F.col("borough").isNotNull() & F.col("house").isNotNull())
-    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house", "slot"), ceiling_intervals(index))
+    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house", "slot"), _static_intervals(index, run))
     agg = matched.groupBy("physical_id").agg(*count_per_slot("slot"))
+    universe.select("physical_id").distinct().write.mode("overwrite").parquet(run.ids)
+    universe = universe.sparkSession.read.parquet(run.ids)
 
     def finish(counts: DataFrame) -> DataFrame:
         return with_slope(zero_fill(counts, universe, value_cols=COUNT_COLUMNS)).select(*REPORT_COLUMNS)
@@ -121,7 +145,7 @@ def start_ceiling_counts(tickets: DataFrame, index: DataFrame, run: StreamRun, a
     """Keep per-segment ceiling-match counts current over a ticket stream."""
     t = tickets.select("violation_county", "house_number", "street_name")
     keyed = ceiling_keys(t).where(F.col("borough").isNotNull() & F.col("house").isNotNull())
-    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house"), ceiling_intervals(index))
+    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house"), _static_intervals(index, run))
     agg = matched.groupBy("physical_id").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
     return _start(agg, run, lambda df: df, available_now, processing_time)
 
