@@ -1,3 +1,5 @@
+"""Small helper shared by the column expressions."""
+
 from __future__ import annotations
 
 from pyspark.sql import Column
