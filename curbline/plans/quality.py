@@ -127,6 +127,20 @@ def unmatched_reason_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return unmatched_reason_counts(unmatched_tickets(spark, base))
 
 
+def unmatched_by_street(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected ticket rows per borough, upper-cased street and reason, for lookup fixes.
+
+    Only the reasons a lookup change can cure are kept: ``street`` (key
+    missing in the borough), ``range`` (number above every bound) and
+    ``id`` (empty id).
+    """
+    rejected = unmatched_tickets(spark, base).where(F.col("reason").isin("street", "range", "id"))
+    keyed = rejected.select(
+        borough_code("violation_county").alias("borough"), F.upper("street_name").alias("street"), "reason"
+    )
+    return keyed.groupBy("borough", "street", "reason").agg(_count("tickets"))
+
+
 def late_ticket_loads(spark: SparkSession, base: str) -> DataFrame:
     """Per report year, tickets and how many were loaded after that year ended.
 
