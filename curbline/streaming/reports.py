@@ -93,16 +93,19 @@ def _publisher(run: StreamRun, finish, keep: int = 2):
     return publish
 
 
-def _static_intervals(index: DataFrame, run: StreamRun) -> DataFrame:
-    """Ceiling intervals written once per start and read back for every batch.
+def _static(df: DataFrame, folder: str, write: bool) -> DataFrame:
+    """A static join input, written once per start and read back when ``write``.
 
     The static side of a stream-static join is re-evaluated in each
-    micro-batch; a written table makes that a plain scan instead of
-    re-parsing the lookup files, and survives executor loss.  It is
-    rewritten on every start, so a restart picks up a new lookup.
+    micro-batch; for a stream that keeps running, a written table makes
+    that a plain scan instead of re-parsing the lookup files, and survives
+    executor loss.  It is rewritten on every start, so a restart picks up
+    a new lookup.  A one-shot drain skips the write.
     """
-    ceiling_intervals(index).write.mode("overwrite").parquet(run.lookup)
-    return index.sparkSession.read.parquet(run.lookup)
+    if not write:
+        return df
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def _start(agg: DataFrame, run: StreamRun, finish, available_now: bool, processing_time: str | None):
@@ -123,17 +126,21 @@ def start_segment_trend(
     run: StreamRun,
     available_now: bool = True,
     processing_time: str | None = None,
+    static_tables: bool | None = None,
 ):
     """Keep the five-year segment report current over a ticket stream.
 
     State is one row of five counts per matched segment; after each batch
     the complete report (zero rows and slope included) is published.
+    ``static_tables`` writes the lookup and id list once per start (default:
+    for continuous triggers, not for an availableNow drain).
     """
+    write = (not available_now) if static_tables is None else static_tables
     keyed = report_year_tickets(tickets).where(F.col("borough").isNotNull() & F.col("house").isNotNull())
-    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house", "slot"), _static_intervals(index, run))
+    lookup = _static(ceiling_intervals(index), run.lookup, write)
+    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house", "slot"), lookup)
     agg = matched.groupBy("physical_id").agg(*count_per_slot("slot"))
-    universe.select("physical_id").distinct().write.mode("overwrite").parquet(run.ids)
-    universe = universe.sparkSession.read.parquet(run.ids)
+    universe = _static(universe.select("physical_id").distinct(), run.ids, write)
 
     def finish(counts: DataFrame) -> DataFrame:
         return with_slope(zero_fill(counts, universe, value_cols=COUNT_COLUMNS)).select(*REPORT_COLUMNS)
@@ -141,11 +148,20 @@ def start_segment_trend(
     return _start(agg, run, finish, available_now, processing_time)
 
 
-def start_ceiling_counts(tickets: DataFrame, index: DataFrame, run: StreamRun, available_now: bool = True, processing_time: str | None = None):
+def start_ceiling_counts(
+    tickets: DataFrame,
+    index: DataFrame,
+    run: StreamRun,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    static_tables: bool | None = None,
+):
     """Keep per-segment ceiling-match counts current over a ticket stream."""
+    write = (not available_now) if static_tables is None else static_tables
     t = tickets.select("violation_county", "house_number", "street_name")
     keyed = ceiling_keys(t).where(F.col("borough").isNotNull() & F.col("house").isNotNull())
-    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house"), _static_intervals(index, run))
+    lookup = _static(ceiling_intervals(index), run.lookup, write)
+    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house"), lookup)
     agg = matched.groupBy("physical_id").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
     return _start(agg, run, lambda df: df, available_now, processing_time)
 

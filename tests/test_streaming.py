@@ -35,7 +35,7 @@ def test_segment_trend_resumes_without_losing_or_recounting(spark, data_root, sc
 
     def run_once():
         stream = read_new_files(spark, landing, schema, max_files=1)
-        start_segment_trend(stream, i.street_index(), i.universe(), run).awaitTermination()
+        start_segment_trend(stream, i.street_index(), i.universe(), run, static_tables=True).awaitTermination()
         return rows(run.latest(spark).orderBy("physical_id"))
 
     os.rename(parts[0], f"{landing}/a.parquet")
