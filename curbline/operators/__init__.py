@@ -16,6 +16,7 @@ from curbline.operators.matching import (
     ceiling_keys,
     ceiling_lookup,
     ceiling_matched_groups,
+    ceiling_wide_hint,
     first_range_addresses,
     first_range_intervals,
     first_range_lookup,
@@ -46,6 +47,7 @@ __all__ = [
     "ceiling_keys",
     "ceiling_lookup",
     "ceiling_matched_groups",
+    "ceiling_wide_hint",
     "count_by",
     "filter_known_county",
     "filter_matched",

@@ -28,7 +28,7 @@ from curbline.functions import (
     normalize_street,
 )
 from curbline.operators.filters import filter_known_county, filter_matched, filter_valid_house
-from curbline.operators.range_join import range_join, wide_ranges_exist
+from curbline.operators.range_join import BUCKET_BITS, MAX_BUCKETS, range_join, wide_ranges_exist
 
 _LONG_MAX = 2**63 - 1
 CEILING_KEYS = ["borough", "street", "parity"]
@@ -76,14 +76,28 @@ def ceiling_intervals(index: DataFrame, order_by: Sequence[str] = ("seg_order",)
     )
 
 
-def ceiling_lookup(points: DataFrame, intervals: DataFrame) -> DataFrame:
+def ceiling_wide_hint(index: DataFrame, floor_value: int = 0) -> bool | None:
+    """``False`` when the lookup provably has no over-wide ceiling interval, else ``None``.
+
+    Every ceiling interval lies within ``[floor_value, bound]``, so if all
+    bounds stay below ``floor_value + (MAX_BUCKETS - 1) * 2**BUCKET_BITS``
+    none can span more than ``MAX_BUCKETS`` buckets.  This needs one filter
+    over the lookup, no window; ``None`` leaves the exact check to
+    :func:`range_join`.
+    """
+    limit = floor_value + (MAX_BUCKETS - 1) * (1 << BUCKET_BITS)
+    return False if index.where(F.col("bound") >= limit).isEmpty() else None
+
+
+def ceiling_lookup(points: DataFrame, intervals: DataFrame, wide: bool | None = None) -> DataFrame:
     """Join points (``borough, street, parity, house``, ...) to their winning entry.
 
     Rows whose winning entry has an empty or NULL id are dropped, as are
-    points above every bound of their street side.
+    points above every bound of their street side.  ``wide`` is passed on
+    to :func:`range_join` (see :func:`ceiling_wide_hint`).
     """
     iv = intervals.select(*CEILING_KEYS, "lo", "hi", "physical_id")
-    return filter_matched(range_join(points, iv, CEILING_KEYS, "house", "lo", "hi")).drop("lo", "hi")
+    return filter_matched(range_join(points, iv, CEILING_KEYS, "house", "lo", "hi", wide=wide)).drop("lo", "hi")
 
 
 def match_ceiling(tickets: DataFrame, index: DataFrame, mapping: Mapping[str, int] = COUNTY_BOROUGH) -> DataFrame:
@@ -99,12 +113,14 @@ def match_ceiling(tickets: DataFrame, index: DataFrame, mapping: Mapping[str, in
     points = filter_valid_house(filter_known_county(keyed, "borough"), "house").select(
         "summons_number", *CEILING_KEYS, "house"
     )
-    return ceiling_lookup(points, ceiling_intervals(index)).select(
+    return ceiling_lookup(points, ceiling_intervals(index), ceiling_wide_hint(index)).select(
         "summons_number", "borough", "street", "house", "physical_id"
     )
 
 
-def ceiling_matched_groups(keyed: DataFrame, intervals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def ceiling_matched_groups(
+    keyed: DataFrame, intervals: DataFrame, extra: Sequence[str] = (), wide: bool | None = None
+) -> DataFrame:
     """Pre-aggregated ceiling matches.
 
     ``keyed`` carries the ceiling keys (see :func:`ceiling_keys`) and the
@@ -120,7 +136,7 @@ def ceiling_matched_groups(keyed: DataFrame, intervals: DataFrame, extra: Sequen
         .groupBy("borough", "street", "house", "parity", *extra)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return ceiling_lookup(addr, intervals).drop("parity")
+    return ceiling_lookup(addr, intervals, wide).drop("parity")
 
 
 def known_street_tickets(tickets: DataFrame, index: DataFrame, mapping: Mapping[str, int] = COUNTY_BOROUGH) -> DataFrame:

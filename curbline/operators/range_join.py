@@ -90,6 +90,7 @@ def range_left_join(
     hi: str,
     bits: int = BUCKET_BITS,
     max_buckets: int = MAX_BUCKETS,
+    wide: bool | None = None,
 ) -> DataFrame:
     """Left outer version of :func:`range_join`: unmatched points keep NULL interval columns.
 
@@ -101,7 +102,9 @@ def range_left_join(
     """
     keys = list(keys)
     iv = intervals.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-    if wide_ranges_exist(iv, lo, hi, bits, max_buckets):
+    if wide is None:
+        wide = wide_ranges_exist(iv, lo, hi, bits, max_buckets)
+    if wide:
         pts = points.select(*keys, point).where(F.col(point).isNotNull()).distinct()
         hits = range_join(pts, iv, keys, point, lo, hi, bits, max_buckets, wide=True)
         return points.join(hits, on=keys + [point], how="left")

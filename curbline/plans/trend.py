@@ -19,6 +19,7 @@ from curbline.operators import (
     ceiling_intervals,
     ceiling_keys,
     ceiling_matched_groups,
+    ceiling_wide_hint,
     count_by,
     match_ceiling,
     segment_universe,
@@ -45,7 +46,9 @@ def matched_year_groups(tickets: DataFrame, index: DataFrame, order_by=("seg_ord
 
     Columns ``borough, street, house, slot, n, physical_id``.
     """
-    return ceiling_matched_groups(report_year_tickets(tickets), ceiling_intervals(index, order_by), ["slot"])
+    return ceiling_matched_groups(
+        report_year_tickets(tickets), ceiling_intervals(index, order_by), ["slot"], ceiling_wide_hint(index)
+    )
 
 
 def segment_year_counts_from(tickets: DataFrame, index: DataFrame, order_by=("seg_order",)) -> DataFrame:
@@ -136,7 +139,8 @@ def segment_counts_ceiling(spark: SparkSession, base: str) -> DataFrame:
     """Per segment id, tickets placed by the lookup files over all issue dates."""
     i = Inputs(spark, base)
     t = ceiling_keys(i.tickets().select("violation_county", "house_number", "street_name"))
-    groups = ceiling_matched_groups(t, ceiling_intervals(i.street_index()))
+    index = i.street_index()
+    groups = ceiling_matched_groups(t, ceiling_intervals(index), (), ceiling_wide_hint(index))
     return count_by(groups, ["physical_id"], weight="n")
 
 
@@ -151,7 +155,9 @@ def match_rate_by_borough_year(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
     keyed = report_year_tickets(i.tickets()).where(F.col("borough").isNotNull())
     eligible = keyed.groupBy("borough", "slot").agg(F.count(F.lit(1)).alias("tickets"))
-    placed = count_by(ceiling_matched_groups(keyed, ceiling_intervals(i.street_index()), ["slot"]), ["borough", "slot"], weight="n", name="matched")
+    index = i.street_index()
+    groups = ceiling_matched_groups(keyed, ceiling_intervals(index), ["slot"], ceiling_wide_hint(index))
+    placed = count_by(groups, ["borough", "slot"], weight="n", name="matched")
     joined = eligible.join(placed, ["borough", "slot"], "left")
     return joined.select(
         "borough",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.functions import COUNT_COLUMNS, count_per_slot
-from curbline.operators import ceiling_intervals, ceiling_keys, ceiling_lookup, with_slope, zero_fill
+from curbline.operators import ceiling_intervals, ceiling_keys, ceiling_lookup, ceiling_wide_hint, with_slope, zero_fill
 from curbline.plans.complaints import complaint_keys, truncated_percent
 from curbline.plans.trend import REPORT_COLUMNS, report_year_tickets
 
@@ -138,7 +138,7 @@ def start_segment_trend(
     write = (not available_now) if static_tables is None else static_tables
     keyed = report_year_tickets(tickets).where(F.col("borough").isNotNull() & F.col("house").isNotNull())
     lookup = _static(ceiling_intervals(index), run.lookup, write)
-    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house", "slot"), lookup)
+    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house", "slot"), lookup, ceiling_wide_hint(index))
     agg = matched.groupBy("physical_id").agg(*count_per_slot("slot"))
     universe = _static(universe.select("physical_id").distinct(), run.ids, write)
 
@@ -161,7 +161,7 @@ def start_ceiling_counts(
     t = tickets.select("violation_county", "house_number", "street_name")
     keyed = ceiling_keys(t).where(F.col("borough").isNotNull() & F.col("house").isNotNull())
     lookup = _static(ceiling_intervals(index), run.lookup, write)
-    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house"), lookup)
+    matched = ceiling_lookup(keyed.select("borough", "street", "parity", "house"), lookup, ceiling_wide_hint(index))
     agg = matched.groupBy("physical_id").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
     return _start(agg, run, lambda df: df, available_now, processing_time)
 

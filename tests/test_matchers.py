@@ -191,3 +191,20 @@ def test_small_worked_sample(spark):
     assert sorted(r.physical_id for r in matched_segment_ids_from(spark, tickets, segments).collect()) == ["11111", "22222"]
     counts = match_first_range(tickets, segments).groupBy("physical_id").count().collect()
     assert sorted((r.physical_id, r["count"]) for r in counts) == [("11111", 1), ("22222", 1)]
+
+
+def test_ceiling_with_huge_bounds_stays_exact(spark):
+    from curbline.operators import ceiling_wide_hint
+
+    index = spark.createDataFrame(
+        [(1, "OAK ST", 1, 99, "a", 0), (1, "OAK ST", 1, 10**12 + 1, "b", 1), (1, "OAK ST", 0, 10**15, "c", 0)],
+        "borough int, street string, parity int, bound bigint, physical_id string, seg_order bigint",
+    )
+    assert ceiling_wide_hint(index) is None
+    assert ceiling_wide_hint(index.where("bound < 100")) is False
+    tickets = spark.createDataFrame(
+        [(1, "NY", "51", "OAK ST"), (2, "NY", "777777777", "OAK ST"), (3, "NY", "1000000000003", "OAK ST"), (4, "NY", "8", "OAK ST")],
+        "summons_number bigint, violation_county string, house_number string, street_name string",
+    )
+    got = {r.summons_number: r.physical_id for r in match_ceiling(tickets, index).collect()}
+    assert got == {1: "a", 2: "b", 4: "c"}
