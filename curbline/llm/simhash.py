@@ -70,7 +70,7 @@ def shard_masks(radius: int) -> list[int]:
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b).astype(np.int64)
+    return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int64)
 
 
 def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
