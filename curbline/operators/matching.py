@@ -250,15 +250,13 @@ def first_range_winners(centerline: DataFrame, wide: bool | None = None) -> Data
         "street",
         "parity",
         F.explode(F.array(F.col("lo"), F.when(F.col("hi") < F.lit(_LONG_MAX), F.col("hi") + 1))).alias("start"),
-    ).where(F.col("start").isNotNull())
-    # The next boundary strictly above each one; repeated boundaries give
-    # identical pieces, which the aggregation below merges.
-    w = Window.partitionBy("street", "parity").orderBy("start").rangeBetween(1, Window.unboundedFollowing)
+    ).where(F.col("start").isNotNull()).distinct()
+    w = Window.partitionBy("street", "parity").orderBy("start")
     pieces = ends.select(
         "street",
         "parity",
         F.col("start").alias("p_lo"),
-        F.coalesce(F.min("start").over(w) - 1, F.lit(_LONG_MAX).cast("bigint")).alias("p_hi"),
+        F.coalesce(F.lead("start").over(w) - 1, F.lit(_LONG_MAX).cast("bigint")).alias("p_hi"),
     )
     covering = range_join(pieces, iv, ["street", "parity"], "p_lo", "lo", "hi", wide=wide)
     return covering.groupBy("street", "parity", "p_lo", "p_hi").agg(

@@ -71,12 +71,12 @@ def range_join(
     cond = (F.col(point) >= F.col(lo)) & (F.col(point) <= F.col(hi))
     joined = pts.join(narrow, on=keys + ["_bucket"], how="inner").where(cond).drop("_bucket")
 
-    wide = iv.where(span > max_buckets)
     if wide is None:
         wide = wide_ranges_exist(intervals, lo, hi, bits, max_buckets)
     if wide:
         out_cols = joined.columns
-        rest = points.where(F.col(point).isNotNull()).join(wide, on=keys, how="inner").where(cond)
+        broad = iv.where(span > max_buckets)
+        rest = points.where(F.col(point).isNotNull()).join(broad, on=keys, how="inner").where(cond)
         joined = joined.unionByName(rest.select(*out_cols))
     return joined
 

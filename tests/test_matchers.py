@@ -168,29 +168,28 @@ def test_range_left_join_keeps_every_point_once(spark, hi_wide):
     assert got == [(1, "x"), (2, "y"), (3, "y"), (4, None), (5, None), (6, None), (7, "x")]
 
 
-def test_small_worked_sample(spark):
-    """Five violations and six segments, results worked out by hand (made-up rows)."""
+def test_worked_addresses(spark):
+    """Odd and even sides, an empty side, hyphens, no digits and a ticket delivered twice."""
     from curbline.plans.matchers import matched_segment_ids_from
 
     segments = spark.createDataFrame(
         [
-            (11111, 1, "1", "8th Ave", "8", "1", "201", "2", "200"),
-            (22222, 2, "1", "E 29th St", "E28", "1", "201", "2", "200"),
-            (33333, 3, "3", "Remsen St", "Remsen", "21", "57", "22", "58"),
-            (44444, 4, "4", "135th St", "135", "5631", "5699", "5602", "5698"),
-            (55555, 5, "4", "QUEENS BLVD", "QUEENS", "120-011", "120-011", "0", "0"),
-            (66666, 6, "1", "8th Ave", "8", "401", "501", "400", "500"),
+            (901, 1, "2", "MAPLE CT", "MAPLE", "1", "49", "2", "48"),
+            (902, 2, "2", "MAPLE CT", "MAPLE", "51", "99", "50", "98"),
+            (903, 3, "4", "HARBOR LN", "HARBOR", "30-01", "30-99", "30-00", "30-98"),
+            (904, 4, "1", "TANNER ROW", "TANNER", "", "", "10", "40"),
         ],
         SEGMENT_SCHEMA,
     )
     tickets = spark.createDataFrame(
-        [(1, "NY", "158", "8th Ave"), (2, "NY", "10", "E 29th St"), (3, "K", "S", "Remsen St"),
-         (4, "Q", "82-46", "135th St"), (5, "Q", "82-46", "135th St")],
+        [(1, "BX", "47", "MAPLE CT"), (2, "BX", "60", "MAPLE CT"), (2, "BX", "60", "MAPLE CT"),
+         (3, "Q", "30-45", "HARBOR LN"), (4, "NY", "11", "TANNER ROW"), (5, "NY", "REAR", "TANNER ROW")],
         "summons_number bigint, violation_county string, house_number string, street_name string",
     )
-    assert sorted(r.physical_id for r in matched_segment_ids_from(spark, tickets, segments).collect()) == ["11111", "22222"]
     counts = match_first_range(tickets, segments).groupBy("physical_id").count().collect()
-    assert sorted((r.physical_id, r["count"]) for r in counts) == [("11111", 1), ("22222", 1)]
+    assert sorted((r.physical_id, r["count"]) for r in counts) == [("901", 1), ("902", 2), ("903", 1)]
+    matched = matched_segment_ids_from(spark, tickets, segments).collect()
+    assert sorted(r.physical_id for r in matched) == ["901", "902", "903"]
 
 
 def test_ceiling_with_huge_bounds_stays_exact(spark):
