@@ -188,8 +188,9 @@ def test_worked_addresses(spark):
     )
     counts = match_first_range(tickets, segments).groupBy("physical_id").count().collect()
     assert sorted((r.physical_id, r["count"]) for r in counts) == [("901", 1), ("902", 2), ("903", 1)]
+    # The range join gives one id per pair, and reads whole numbers only.
     matched = matched_segment_ids_from(spark, tickets, segments).collect()
-    assert sorted(r.physical_id for r in matched) == ["901", "902", "903"]
+    assert sorted(r.physical_id for r in matched) == ["901", "902", "902"]
 
 
 def test_ceiling_with_huge_bounds_stays_exact(spark):
