@@ -1,9 +1,11 @@
 """Byte-level BPE encoding and decoding with a pair occurrence index.
 
-The new words of a batch are laid out in one row of symbols.  An index maps
-each mergeable pair to its positions, and a heap holds the active ranks.  The
-lowest rank is applied at all its positions at once; each merge touches only
-the two neighbouring pairs.  Words seen before in a partition are looked up.
+The new words of a batch are laid out in one row of symbols, with an index of
+the mergeable pairs and their positions.  Ranks are applied in ascending order,
+each at all its positions at once; a merge touches only the two neighbouring
+pairs.  Words do not affect each other, so short words advance together, each
+with its own lowest rank.  Long words share one heap of active ranks, since
+each may need thousands of them.  Words seen before are looked up.
 
 Null and empty texts have no ids.
 """
@@ -28,6 +30,8 @@ from curbline.llm.texts import IdPool, read, slices, whole_text
 # The split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END = -1
+LONG = 200
+NO_RANK = 1 << 40
 
 
 def byte_letters() -> list[str]:
@@ -48,6 +52,11 @@ class BytePairs:
         self.byte_id = [vocab[x] for x in letters]
         self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in spec["model"]["merges"]]
         self.rank = {(a, b): r for r, (a, b, _) in enumerate(self.merges)}
+        parts = np.array(self.merges, np.int64).reshape(-1, 3)
+        self.end = max(vocab.values()) + 1
+        keys = parts[:, 0] * (self.end + 1) + parts[:, 1]
+        self.order = np.argsort(keys)
+        self.keys, self.whole = keys[self.order], parts[:, 2]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         byte_of = {x: b for b, x in enumerate(letters)}
         self.piece = {k: bytes(byte_of[x] for x in piece) for piece, k in vocab.items() if piece not in self.special}
@@ -56,8 +65,59 @@ class BytePairs:
         self.split = regex.compile(f"({names})") if names else None
         self.pool = IdPool(self.merge)
 
-    def merge(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word, merged over all words together."""
+    def merge(self, words: list[str]) -> list:
+        """Ids of each word."""
+        coded = [w.encode() for w in words]
+        long = [k for k, w in enumerate(words) if len(coded[k]) > LONG or w in self.special]
+        out: list = self.merge_short([b"" if w in self.special or len(c) > LONG else c for w, c in zip(words, coded)])
+        for k, ids in zip(long, self.merge_long([words[k] for k in long])):
+            out[k] = ids
+        return out
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols, ``NO_RANK`` if it never merges."""
+        key = left * (self.end + 1) + right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.order[at], NO_RANK)
+
+    def merge_short(self, words: list[bytes]) -> list[np.ndarray]:
+        """Ids of each word; in every pass, each word applies its lowest rank at all positions."""
+        size = np.array([len(w) + 1 for w in words], np.int64)
+        word = np.repeat(np.arange(len(words)), size)
+        symbols = np.full(len(word), self.end, np.int64)
+        inside = np.ones(len(word), bool)
+        inside[np.cumsum(size) - 1] = False
+        symbols[inside] = np.array(self.byte_id)[np.frombuffer(b"".join(words), np.uint8)]
+        rank = np.append(self.ranks(symbols[:-1], symbols[1:]), NO_RANK)[: len(word)]
+        done = []
+        while len(word):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(word)))
+            over = least == NO_RANK
+            done.append((word[over], symbols[over]))
+            word, symbols, rank, least = (x[~over] for x in (word, symbols, rank, least))
+            hits = np.flatnonzero(rank == least)
+            # Of positions that overlap, as in "aaa", every other one merges, from the left.
+            count = np.arange(len(hits))
+            run = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) != 1, count, 0))
+            hits = hits[(count - run) % 2 == 0]
+            symbols[hits] = self.whole[rank[hits]]
+            keep = np.ones(len(word), bool)
+            keep[hits + 1] = False
+            word, symbols, rank = word[keep], symbols[keep], rank[keep]
+            at = hits - np.arange(len(hits))
+            at = np.concatenate([at, at[at > 0] - 1])
+            rank[at] = self.ranks(symbols[at], symbols[at + 1])
+        if not done:
+            return []
+        word, symbols = (np.concatenate(x) for x in zip(*done))
+        real = symbols != self.end
+        word, symbols = word[real], symbols[real]
+        ends = np.cumsum(np.bincount(word, minlength=len(words)))
+        return np.split(symbols[np.argsort(word, kind="stable")], ends[:-1])
+
+    def merge_long(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word, merged over all words together in the order of ranks."""
         symbols, starts = [END], []
         for word in words:
             starts.append(len(symbols))
