@@ -26,6 +26,7 @@ from curbline.llm.texts import read, whole_text
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
 )
+ASSIGN_NAMES = ("passw", "secret", "token", "api_key", "apikey")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "entropy")
@@ -76,11 +77,16 @@ def looks_random(run: str) -> bool:
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, kind number, end) of a text in order."""
-    spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
-    spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    spans, lower = [], text.lower()
+    if any(name in lower for name in ASSIGN_NAMES):
+        spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
+    # Keys and hex strings lie within runs of key characters, and those within words.
+    runs = list(CANDIDATE.finditer(text)) if max(map(len, text.split()), default=0) >= WINDOW else []
+    for run in runs:
+        spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text, *run.span())]
+        spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text, *run.span())]
     known = tuple(spans)
-    for m in CANDIDATE.finditer(text):
+    for m in runs:
         if not any(a < m.end() and m.start() < b for a, _, b in known) and looks_random(m[0]):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
