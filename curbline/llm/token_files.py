@@ -14,6 +14,7 @@ Null and empty texts consist of the end id alone.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -31,6 +32,9 @@ from curbline.storage import run_folder
 
 BLOCK = 1 << 16
 CHUNK_CHARS = 2_000_000
+# Python counts U+001C to U+001F as white space; tokenizers encode them.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
+WORD = re.compile(r"[\S\x1c-\x1f]+")
 CHUNK = "part int, chunk int, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
@@ -48,6 +52,11 @@ def unpack(planes: list[bytes]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint32), *blocks])
 
 
+def split_words(text: str) -> list[str]:
+    """Words between the characters that a tokenizer takes for white space."""
+    return WORD.findall(text) if SEPARATORS.search(text) else text.split()
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Write the ids of all documents in ascending doc_id order; ``tokenizer`` is the file's content.
 
@@ -63,7 +72,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
         for batch in batches:
             done = 0
             for texts in slices(batch["text"], CHUNK_CHARS):
-                ids = [np.append(x, np.uint32(end_id)) for x in pool.documents([t.split() for t in texts])]
+                ids = [np.append(x, np.uint32(end_id)) for x in pool.documents([split_words(t) for t in texts])]
                 keys = [None if k is pd.NA else k for k in batch["doc_id"].iloc[done : done + len(texts)]]
                 row = (part, chunk, keys, [len(x) for x in ids], pack(np.concatenate(ids)))
                 yield pd.DataFrame([row], columns=["part", "chunk", "doc_ids", "lengths", "planes"])
