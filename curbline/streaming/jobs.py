@@ -1,7 +1,8 @@
 """Streaming reports run to completion over a data folder.
 
-Each job streams one table's files from ``base`` (all files present are
-taken; new ones would be picked up by a continuing query), keeps state
+Each job streams one table's files, from its folder or the single file that
+holds it (all files present are taken; new ones in the folder would be picked
+up by a continuing query), keeps state
 under a fresh folder below ``spark.checkpoint.dir``, and returns the last
 published report.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curbline.plans.inputs import Inputs
 from curbline.sources import COMPLAINTS, TICKETS, read_table
+from curbline.sources.tables import table_path
 from curbline.storage import run_folder
 from curbline.streaming.reports import (
     StreamRun,
@@ -28,8 +30,12 @@ def _run(spark: SparkSession, label: str) -> StreamRun:
     return StreamRun(checkpoint=f"{folder}/checkpoint", publish=f"{folder}/published")
 
 
-def _stream(spark: SparkSession, base: str, table: str) -> DataFrame:
+def table_stream(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """A stream of the rows of a table stored as a folder of part files or as a single file."""
     schema = read_table(spark, base, table).schema
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, table))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return read_new_files(spark, table_path(base, table), schema)
     return read_new_files(spark, base, schema, glob=f"{table}.parquet")
 
 
@@ -37,7 +43,7 @@ def streaming_segment_trend(spark: SparkSession, base: str) -> DataFrame:
     """The flagship report kept by a stream over the ticket files."""
     i = Inputs(spark, base)
     run = _run(spark, "segment-trend-stream")
-    start_segment_trend(_stream(spark, base, TICKETS), i.street_index(), i.universe(), run).awaitTermination()
+    start_segment_trend(table_stream(spark, base, TICKETS), i.street_index(), i.universe(), run).awaitTermination()
     return run.latest(spark).orderBy("physical_id")
 
 
@@ -45,14 +51,14 @@ def streaming_ceiling_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per-segment ceiling counts kept by a stream over the ticket files."""
     i = Inputs(spark, base)
     run = _run(spark, "ceiling-counts-stream")
-    start_ceiling_counts(_stream(spark, base, TICKETS), i.street_index(), run).awaitTermination()
+    start_ceiling_counts(table_stream(spark, base, TICKETS), i.street_index(), run).awaitTermination()
     return run.latest(spark)
 
 
 def streaming_complaint_summary(spark: SparkSession, base: str) -> DataFrame:
     """The complaint summary kept by a stream over the complaint files."""
     run = _run(spark, "complaint-summary-stream")
-    start_complaint_summary(_stream(spark, base, COMPLAINTS), run).awaitTermination()
+    start_complaint_summary(table_stream(spark, base, COMPLAINTS), run).awaitTermination()
     return run.latest(spark).select(
         "product", "year", "complaints", "companies", F.col("company_pct").cast("bigint").alias("company_pct")
     )

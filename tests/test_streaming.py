@@ -6,7 +6,7 @@ from curbline.plans.complaints import complaint_summary_from
 from curbline.plans.inputs import Inputs
 from curbline.plans.trend import trend_report_from
 from curbline.sources import read_table
-from curbline.streaming import StreamRun, read_new_files, start_complaint_summary, start_segment_trend
+from curbline.streaming import StreamRun, jobs, read_new_files, start_complaint_summary, start_segment_trend
 from helpers import rows, same_rows
 
 
@@ -67,6 +67,23 @@ def test_complaint_summary_stream_keeps_companies_exact(spark, data_root, scratc
     assert sorted(p for p in os.listdir(f"{scratch}/pub") if p.startswith("batch_id=")) == ["batch_id=2", "batch_id=3"]
 
 
+def test_table_of_part_files_is_streamed_with_later_ones(spark, data_root, scratch):
+    import os
+
+    table, base = "consumer_complaints", f"{scratch}/data"
+    os.makedirs(f"{base}/{table}.parquet")
+    os.makedirs(f"{scratch}/staging")
+    parts = _split(f"{data_root}/odd/{table}.parquet", f"{scratch}/staging", 3)
+    run = StreamRun(checkpoint=f"{scratch}/ckpt", publish=f"{scratch}/pub")
+    for landing in (parts[:2], parts[2:]):
+        for part in landing:
+            os.rename(part, f"{base}/{table}.parquet/{os.path.basename(part)}")
+        start_complaint_summary(jobs.table_stream(spark, base, table), run).awaitTermination()
+        expected = rows(complaint_summary_from(read_table(spark, base, table)))
+        assert same_rows(rows(run.latest(spark)), expected)
+        assert same_rows(rows(jobs.streaming_complaint_summary(spark, base)), expected)
+
+
 def test_stream_trend_over_landing_csv_files(spark, data_root, scratch):
     """Ticket CSV files landing in a folder keep the report equal to the batch report."""
     import os
