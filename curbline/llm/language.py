@@ -7,6 +7,13 @@ filter: each row has one bit per language, so the rows of an n-gram, and-ed
 together, give all languages that hold it.  The bits are summed per language,
 corrected for the filter's false positives, and the largest sum decides.
 
+The score compares languages with each other.  Whether a text is in any of them
+shows in ``share``: the part of its trigrams that the language holds, divided by
+the part it holds of its own texts.  Other languages share some trigrams by
+chance, mostly less than half as many as the language's own texts have.  A text
+is ``known`` unless its share is surely below that half; short texts, whose
+shares vary more, get the benefit of the doubt.
+
 Null texts and texts without a letter are ``und`` with score 0, as is every
 text when there is nothing to learn from.  Ties go to the first language in
 alphabetical order.  Rows without a language are not learned from.
@@ -30,6 +37,7 @@ FILTER_BITS = 20
 PROBES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 MIN_RATE = 2e-5
 MIN_SHARE = 0.4
+LEAST_HELD = 0.5
 
 
 @cache
@@ -71,14 +79,15 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class LanguageFilter:
-    """Bit-sliced Bloom filter over (language, trigram) members."""
+    """Bit-sliced Bloom filter over (language, trigram, rate) members."""
 
-    def __init__(self, languages: list[str], members: list[tuple[str, int]]):
+    def __init__(self, languages: list[str], members: list[tuple[str, int, float]]):
         self.languages = languages
         self.rows = np.zeros((-(-len(languages) // 64), 1 << FILTER_BITS), np.uint64)
         number = {lang: k for k, lang in enumerate(languages)}
-        of = np.array([number[lang] for lang, _ in members], np.int64)
-        at = self._places(np.array([gram for _, gram in members], np.int64))
+        of = np.array([number[lang] for lang, _, _ in members], np.int64)
+        self.own = np.bincount(of, [rate for _, _, rate in members], len(languages))
+        at = self._places(np.array([gram for _, gram, _ in members], np.int64))
         for k in range(len(languages)):
             self.rows[k // 64, at[:, of == k].ravel()] |= np.uint64(1 << k % 64)
         fill = [np.mean(self.rows[k // 64] >> np.uint64(k % 64) & np.uint64(1)) for k in range(len(languages))]
@@ -90,16 +99,26 @@ class LanguageFilter:
         return ((mixed ^ mixed >> np.uint64(29)) * PROBES[1] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
     def predict(self, text: str) -> tuple[str, float]:
+        """Language and score."""
+        return self.match(text)[:2]
+
+    def match(self, text: str) -> tuple[str, float, float, bool]:
+        """Language, score, share, and whether the text is in a known language."""
         grams = trigrams(text)
         if not len(grams) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0, False
         held = np.bitwise_and.reduce(self.rows[:, self._places(grams)], axis=1)
         hits = np.array([
             np.count_nonzero(held[k // 64] & np.uint64(1 << k % 64)) for k in range(len(self.languages))
         ])
         real = np.maximum((hits - len(grams) * self.false_rate) / np.maximum(1 - self.false_rate, 1e-9), 0)
         best = int(real.argmax())
-        return self.languages[best], float(real[best] / real.sum()) if real.any() else 0.0
+        if not real.any():
+            return self.languages[best], 0.0, 0.0, False
+        share = float(real[best] / len(grams) / self.own[best])
+        # Two standard errors of a share of one half.
+        known = share + len(grams) ** -0.5 > LEAST_HELD
+        return self.languages[best], float(real[best] / real.sum()), share, known
 
 
 def learn(labelled: DataFrame) -> LanguageFilter:
@@ -117,17 +136,17 @@ def learn(labelled: DataFrame) -> LanguageFilter:
     most = rates.groupBy("gram").agg(F.max("rate").alias("most"))
     members = rates.join(most, "gram").where(F.col("rate") >= MIN_SHARE * F.col("most"))
     return LanguageFilter(
-        sorted(r.lang for r in total.collect()), [(r.lang, r.gram) for r in members.select("lang", "gram").collect()]
+        sorted(r.lang for r in total.collect()), [tuple(r) for r in members.select("lang", "gram", "rate").collect()]
     )
 
 
 def language(model: LanguageFilter, text: Column) -> Column:
-    """Struct (lang_pred, score) for each text."""
+    """Struct (lang_pred, score, share, known) for each text."""
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, share double, known boolean")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame([model.predict(t) for t in batch], columns=["lang_pred", "score"])
+            yield pd.DataFrame([model.match(t) for t in batch], columns=["lang_pred", "score", "share", "known"])
 
     return predict(text)
 
@@ -138,11 +157,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     model = learn(documents.where(~held_out))
     return documents.select("doc_id", held_out.alias("held_out"), language(model, whole_text()).alias("found")).select(
-        "doc_id", "held_out", "found.*"
+        "doc_id", "held_out", "found.lang_pred", "found.score", "found.share"
     )
 
 
 def keep_known_languages(documents: DataFrame) -> DataFrame:
     """Documents whose text has a recognisable language, in their own columns."""
     model = learn(documents.where(fold("doc_id", 4) != 2))
-    return documents.where(language(model, whole_text())["lang_pred"] != UNKNOWN)
+    return documents.where(language(model, whole_text())["known"])
