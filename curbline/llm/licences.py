@@ -37,6 +37,8 @@ NOTICE = re.compile(r"licen[cs]e|copying|\bSPDX\b|creative commons", re.I)
 TERM = re.compile(r"[a-z]+(?:-[a-z]+)*|[0-9]+(?:\.[0-9]+)*")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 LEAST = 0.6
+# Parts into which the files of each folder are dealt for the join.
+PARTS = 64
 
 
 class Templates:
@@ -107,7 +109,10 @@ def file_licences(files: DataFrame) -> DataFrame:
         F.max(F.struct("depth", "above", "found")).alias("near")
     )
     inherits = F.col("licence").isNull()
-    return own.join(nearest, "folder", "left").select(
+    # Files of a very large folder meet its licence in many tasks.
+    own = own.withColumn("part", F.pmod(F.xxhash64("doc_id", "path"), F.lit(PARTS)))
+    nearest = nearest.select("folder", "near", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    return own.join(nearest, ["folder", "part"], "left").select(
         "doc_id",
         "path",
         F.coalesce("licence", "near.found").alias("licence"),
