@@ -16,7 +16,6 @@ from curbline.operators.matching import (
     ceiling_keys,
     ceiling_lookup,
     ceiling_matched_groups,
-    ceiling_wide_hint,
     first_range_addresses,
     first_range_intervals,
     first_range_lookup,
@@ -35,7 +34,7 @@ from curbline.operators.filters import (
     in_side_range,
     street_matches,
 )
-from curbline.operators.range_join import range_join
+from curbline.operators.range_join import range_join, range_left_join
 from curbline.operators.ranges import overlapping_ranges, range_gaps, side_ranges
 from curbline.operators.ranking import top_k_per_group
 from curbline.operators.sql import sql_over_views
@@ -47,7 +46,6 @@ __all__ = [
     "ceiling_keys",
     "ceiling_lookup",
     "ceiling_matched_groups",
-    "ceiling_wide_hint",
     "count_by",
     "filter_known_county",
     "filter_matched",
@@ -66,6 +64,7 @@ __all__ = [
     "overlapping_ranges",
     "range_gaps",
     "range_join",
+    "range_left_join",
     "segment_universe",
     "segments_by_street",
     "side_ranges",

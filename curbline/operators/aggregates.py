@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions import COUNT_COLUMNS, count_per_slot, ols_slope
+from curbline.functions import COUNT_COLUMNS, REPORT_YEARS, count_columns, count_per_slot, ols_slope
 
 
 def count_by(df: DataFrame, keys: Sequence[str], weight: str | None = None, name: str = "count") -> DataFrame:
@@ -16,9 +16,11 @@ def count_by(df: DataFrame, keys: Sequence[str], weight: str | None = None, name
     return df.groupBy(*keys).agg(agg.cast("bigint").alias(name))
 
 
-def year_counts(df: DataFrame, keys: Sequence[str], slot: str = "slot", weight: str | None = None) -> DataFrame:
+def year_counts(
+    df: DataFrame, keys: Sequence[str], slot: str = "slot", weight: str | None = None, years: Sequence[int] = REPORT_YEARS
+) -> DataFrame:
     """One count column per report year, 0 when a year has no rows."""
-    return df.groupBy(*keys).agg(*count_per_slot(slot, weight))
+    return df.groupBy(*keys).agg(*count_per_slot(slot, weight, len(years), count_columns(years)))
 
 
 def with_slope(df: DataFrame, counts: Sequence[str] = COUNT_COLUMNS, name: str = "ols_coef") -> DataFrame:

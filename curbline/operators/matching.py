@@ -8,7 +8,7 @@
   the street and whose side range contains the number.
 
 All three are range lookups, expressed with :func:`range_join` so they
-plan as equi-joins on ``street key + side + number bucket``.
+plan as equi-joins on ``street key + side + number block``.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ from curbline.functions import (
     normalize_street,
 )
 from curbline.operators.filters import filter_known_county, filter_matched, filter_valid_house
-from curbline.operators.range_join import BUCKET_BITS, MAX_BUCKETS, range_join, wide_ranges_exist
+from curbline.operators.range_join import range_join
 
 _LONG_MAX = 2**63 - 1
 CEILING_KEYS = ["borough", "street", "parity"]
+# Parts into which the tickets of a street are dealt when they meet the street keys.
+SHARES = 32
 
 
 # ---------------------------------------------------------------- ceiling
@@ -61,43 +63,29 @@ def ceiling_intervals(index: DataFrame, order_by: Sequence[str] = ("seg_order",)
     Entries are taken in ``order_by`` order within a street side; an entry
     wins every number above all earlier bounds and at most its own bound,
     which is exactly "the first entry whose bound is at least the number".
-    An entry whose bound does not exceed an earlier one wins nothing.
-    Numbers start at ``floor_value`` (house digits are never negative).
+    An entry whose bound does not exceed an earlier one wins nothing and is
+    left out.  Numbers start at ``floor_value`` (house digits are never
+    negative).
     """
     w = Window.partitionBy(*CEILING_KEYS).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     prev = F.max("bound").over(w)
-    lo = F.when(prev.isNull(), F.lit(floor_value).cast("bigint")).when(prev < F.lit(_LONG_MAX), prev + 1)
-    return index.where(F.col("bound").isNotNull()).select(
-        *CEILING_KEYS,
-        F.greatest(lo, F.lit(floor_value).cast("bigint")).alias("lo"),
-        F.col("bound").alias("hi"),
-        "physical_id",
-        "seg_order",
+    first = F.lit(floor_value).cast("bigint")
+    # After the largest possible bound nothing is left to win, so lo stays NULL.
+    lo = F.when(prev.isNull(), first).when(prev < F.lit(_LONG_MAX), F.greatest(prev + 1, first))
+    found = index.where(F.col("bound").isNotNull()).select(
+        *CEILING_KEYS, lo.alias("lo"), F.col("bound").alias("hi"), "physical_id", "seg_order"
     )
+    return found.where(F.col("lo") <= F.col("hi"))
 
 
-def ceiling_wide_hint(index: DataFrame, floor_value: int = 0) -> bool | None:
-    """``False`` when the lookup provably has no over-wide ceiling interval, else ``None``.
-
-    Every ceiling interval lies within ``[floor_value, bound]``, so if all
-    bounds stay below ``floor_value + (MAX_BUCKETS - 1) * 2**BUCKET_BITS``
-    none can span more than ``MAX_BUCKETS`` buckets.  This needs one filter
-    over the lookup, no window; ``None`` leaves the exact check to
-    :func:`range_join`.
-    """
-    limit = floor_value + (MAX_BUCKETS - 1) * (1 << BUCKET_BITS)
-    return False if index.where(F.col("bound") >= limit).isEmpty() else None
-
-
-def ceiling_lookup(points: DataFrame, intervals: DataFrame, wide: bool | None = None) -> DataFrame:
+def ceiling_lookup(points: DataFrame, intervals: DataFrame) -> DataFrame:
     """Join points (``borough, street, parity, house``, ...) to their winning entry.
 
     Rows whose winning entry has an empty or NULL id are dropped, as are
-    points above every bound of their street side.  ``wide`` is passed on
-    to :func:`range_join` (see :func:`ceiling_wide_hint`).
+    points above every bound of their street side.
     """
     iv = intervals.select(*CEILING_KEYS, "lo", "hi", "physical_id")
-    return filter_matched(range_join(points, iv, CEILING_KEYS, "house", "lo", "hi", wide=wide)).drop("lo", "hi")
+    return filter_matched(range_join(points, iv, CEILING_KEYS, "house", "lo", "hi")).drop("lo", "hi")
 
 
 def match_ceiling(tickets: DataFrame, index: DataFrame, mapping: Mapping[str, int] = COUNTY_BOROUGH) -> DataFrame:
@@ -105,7 +93,7 @@ def match_ceiling(tickets: DataFrame, index: DataFrame, mapping: Mapping[str, in
 
     Returns ``summons_number, borough, street, house, physical_id``, one
     row per placed ticket row; repeated ticket rows stay repeated.  The
-    join key includes the number bucket, so a long street is spread over
+    join key includes the number block, so a long street is spread over
     many tasks, and the lookup side is broadcast when Spark's size check
     allows it.
     """
@@ -113,14 +101,12 @@ def match_ceiling(tickets: DataFrame, index: DataFrame, mapping: Mapping[str, in
     points = filter_valid_house(filter_known_county(keyed, "borough"), "house").select(
         "summons_number", *CEILING_KEYS, "house"
     )
-    return ceiling_lookup(points, ceiling_intervals(index), ceiling_wide_hint(index)).select(
+    return ceiling_lookup(points, ceiling_intervals(index)).select(
         "summons_number", "borough", "street", "house", "physical_id"
     )
 
 
-def ceiling_matched_groups(
-    keyed: DataFrame, intervals: DataFrame, extra: Sequence[str] = (), wide: bool | None = None
-) -> DataFrame:
+def ceiling_matched_groups(keyed: DataFrame, intervals: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Pre-aggregated ceiling matches.
 
     ``keyed`` carries the ceiling keys (see :func:`ceiling_keys`) and the
@@ -136,16 +122,17 @@ def ceiling_matched_groups(
         .groupBy("borough", "street", "house", "parity", *extra)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return ceiling_lookup(addr, intervals, wide).drop("parity")
+    return ceiling_lookup(addr, intervals).drop("parity")
 
 
 def known_street_tickets(tickets: DataFrame, index: DataFrame, mapping: Mapping[str, int] = COUNTY_BOROUGH) -> DataFrame:
     """Tickets whose upper-cased street is a lookup key in their borough.
 
-    A left-semi join on ``(borough, street)``; the key set is one row per
-    street and is broadcast when small.
+    A left-semi join on the street and a share of the tickets.  The few street
+    keys are listed once per share, so the tickets of a hot street spread over
+    many tasks also where the keys are too many for a broadcast.
     """
-    keys = index.select("borough", "street").distinct()
+    keys = index.select("borough", "street").distinct().withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     keyed = tickets.select(
         "summons_number",
         "violation_county",
@@ -153,8 +140,9 @@ def known_street_tickets(tickets: DataFrame, index: DataFrame, mapping: Mapping[
         "street_name",
         borough_code("violation_county", mapping).alias("borough"),
         normalize_street("street_name").alias("street"),
+        F.pmod(F.xxhash64("summons_number"), F.lit(SHARES)).cast("int").alias("share"),
     ).where(F.col("borough").isNotNull())
-    return keyed.join(keys, ["borough", "street"], "left_semi").select(
+    return keyed.join(keys, ["borough", "street", "share"], "left_semi").select(
         "summons_number", "violation_county", "house_number", "street_name"
     )
 
@@ -234,7 +222,7 @@ def all_ranges_intervals(centerline: DataFrame) -> DataFrame:
     return _side_intervals(with_names, lenient_int, F.col("_name"))
 
 
-def first_range_winners(centerline: DataFrame, wide: bool | None = None) -> DataFrame:
+def first_range_winners(centerline: DataFrame) -> DataFrame:
     """Disjoint house intervals per street side, each with its first containing record.
 
     Overlapping side ranges are cut at every range start and every range
@@ -242,8 +230,7 @@ def first_range_winners(centerline: DataFrame, wide: bool | None = None) -> Data
     or outside every range, and its winner is the containing record with
     the smallest line number.  The pieces depend on the centerline alone,
     so matching tickets becomes one range lookup with at most one hit.
-    Returns ``street, parity, lo, hi, physical_id, line_no``.  ``wide`` is
-    passed on to :func:`range_join` (see :func:`first_range_lookup`).
+    Returns ``street, parity, lo, hi, physical_id, line_no``.
     """
     iv = first_range_intervals(centerline).where(F.col("lo") <= F.col("hi"))
     ends = iv.select(
@@ -258,22 +245,16 @@ def first_range_winners(centerline: DataFrame, wide: bool | None = None) -> Data
         F.col("start").alias("p_lo"),
         F.coalesce(F.lead("start").over(w) - 1, F.lit(_LONG_MAX).cast("bigint")).alias("p_hi"),
     )
-    covering = range_join(pieces, iv, ["street", "parity"], "p_lo", "lo", "hi", wide=wide)
+    covering = range_join(pieces, iv, ["street", "parity"], "p_lo", "lo", "hi")
     return covering.groupBy("street", "parity", "p_lo", "p_hi").agg(
         F.min_by("physical_id", "line_no").alias("physical_id"), F.min("line_no").alias("line_no")
     ).select("street", "parity", F.col("p_lo").alias("lo"), F.col("p_hi").alias("hi"), "physical_id", "line_no")
 
 
 def first_range_lookup(points: DataFrame, centerline: DataFrame) -> DataFrame:
-    """Join points (``street, parity, house``, ...) to their first containing record.
-
-    A winner piece lies inside a range that contains it, so pieces are
-    never wider than the widest range: one cheap check on the ranges (a
-    scan, no shuffle) serves both range joins.
-    """
-    wide = wide_ranges_exist(first_range_intervals(centerline), "lo", "hi")
-    winners = first_range_winners(centerline, wide).drop("line_no")
-    return range_join(points, winners, ["street", "parity"], "house", "lo", "hi", wide=wide).drop("lo", "hi")
+    """Join points (``street, parity, house``, ...) to their first containing record."""
+    winners = first_range_winners(centerline).drop("line_no")
+    return range_join(points, winners, ["street", "parity"], "house", "lo", "hi").drop("lo", "hi")
 
 
 def first_range_addresses(addresses: DataFrame, centerline: DataFrame) -> DataFrame:

@@ -2,119 +2,71 @@
 
 Spark has no interval join: a condition like ``lo <= x <= hi`` with only a
 street key becomes a nested-loop or a per-key scan of every candidate, and
-a long street makes one task do all the work.  Here each interval is cut
-into fixed-width number buckets, so the join key is ``keys + bucket`` and
-every point meets only the few intervals of its own bucket.  The join is
-then an ordinary hash or sort-merge join that Catalyst and adaptive
-execution can plan, broadcast and split for skew.
-
-An interval wider than ``max_buckets`` buckets (a malformed bound such as a
-run of digits) would explode into too many rows; such intervals are kept
-whole and joined on the keys alone, so the result stays exact.  Whether
-any exist is checked on the interval side, which is the small side.
+a long street makes one task do all the work.  Here the numbers are cut into
+blocks, and each interval is listed under every block it touches.  The join key
+is ``keys + block``, so every point meets only the few intervals of its own
+block.  The join is then an ordinary hash or sort-merge join that Catalyst and
+adaptive execution can plan, broadcast and split for skew.
+
+Blocks grow with the numbers they hold: 256 numbers each below 65 536, where
+house numbers lie, and 64 blocks for every doubling beyond.  All 64-bit numbers
+fit in about 6 500 blocks, so an interval of any width, such as one with a
+malformed bound, is listed a bounded number of times and needs no other join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 8
-MAX_BUCKETS = 256
 
+def block_sql(value: str) -> str:
+    """SQL text for the block number of a 64-bit value; it never falls as the value grows."""
+    # Negative values mirror the others: -1 - x has block -1 - block(x).
+    sign = f"shiftright({value}, 63)"
+    size = f"({value} ^ {sign})"
+    bits = f"length(bin({size}))"
+    large = f"64 * {bits} - 896 + shiftright({size}, {bits} - 7)"
+    return f"(CASE WHEN {size} < 65536 THEN shiftright({size}, 8) ELSE {large} END ^ {sign})"
 
-def bucket_of(c, bits: int = BUCKET_BITS):
-    """Bucket number of a value: floor division by ``2**bits``, exact for 64 bits."""
-    return F.shiftright(c.cast("bigint"), bits)
 
+def block_of(column: str) -> Column:
+    """Block number of a 64-bit column."""
+    return F.expr(block_sql(f"CAST({column} AS BIGINT)"))
 
-def wide_ranges_exist(intervals: DataFrame, lo: str, hi: str, bits: int = BUCKET_BITS, max_buckets: int = MAX_BUCKETS) -> bool:
-    """Whether any valid interval spans more than ``max_buckets`` buckets.
 
-    A small job over the interval side only; it decides at planning time
-    whether the exact key-only branch is needed, so the large side is
-    never scanned or shuffled for a branch that would match nothing.
-    """
-    span = bucket_of(F.col(hi), bits) - bucket_of(F.col(lo), bits) + 1
-    valid = F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi))
-    return not intervals.where(valid & (span > max_buckets)).isEmpty()
-
-
-def range_join(
-    points: DataFrame,
-    intervals: DataFrame,
-    keys: Sequence[str],
-    point: str,
-    lo: str,
-    hi: str,
-    bits: int = BUCKET_BITS,
-    max_buckets: int = MAX_BUCKETS,
-    wide: bool | None = None,
-) -> DataFrame:
+def _listed(intervals: DataFrame, lo: str, hi: str) -> DataFrame:
+    valid = intervals.where(F.col(lo) <= F.col(hi))
+    return valid.withColumn("_block", F.explode(F.sequence(block_of(lo), block_of(hi))))
+
+
+def range_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], point: str, lo: str, hi: str) -> DataFrame:
     """Inner join of ``points`` and ``intervals`` on ``keys`` with ``lo <= point <= hi``.
 
     Both ends are inclusive.  Apart from ``keys`` the two inputs must not
     share column names.  Intervals with ``lo > hi`` or a NULL end match
     nothing; points with a NULL value match nothing.  Every matching pair
     gives one row, so overlapping intervals give several rows per point.
-    ``wide`` tells whether over-wide intervals may exist when the caller
-    already knows; by default it is checked on ``intervals``.
     """
-    keys = list(keys)
-    iv = intervals.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-    b_lo, b_hi = bucket_of(F.col(lo), bits), bucket_of(F.col(hi), bits)
-    span = b_hi - b_lo + 1
-    narrow = iv.where(span <= max_buckets).withColumn("_bucket", F.explode(F.sequence(b_lo, b_hi)))
-    pts = points.where(F.col(point).isNotNull()).withColumn("_bucket", bucket_of(F.col(point), bits))
-    cond = (F.col(point) >= F.col(lo)) & (F.col(point) <= F.col(hi))
-    joined = pts.join(narrow, on=keys + ["_bucket"], how="inner").where(cond).drop("_bucket")
-
-    if wide is None:
-        wide = wide_ranges_exist(intervals, lo, hi, bits, max_buckets)
-    if wide:
-        out_cols = joined.columns
-        broad = iv.where(span > max_buckets)
-        rest = points.where(F.col(point).isNotNull()).join(broad, on=keys, how="inner").where(cond)
-        joined = joined.unionByName(rest.select(*out_cols))
-    return joined
-
-
-def range_left_join(
-    points: DataFrame,
-    intervals: DataFrame,
-    keys: Sequence[str],
-    point: str,
-    lo: str,
-    hi: str,
-    bits: int = BUCKET_BITS,
-    max_buckets: int = MAX_BUCKETS,
-    wide: bool | None = None,
-) -> DataFrame:
+    pts = points.where(F.col(point).isNotNull()).withColumn("_block", block_of(point))
+    inside = (F.col(point) >= F.col(lo)) & (F.col(point) <= F.col(hi))
+    return pts.join(_listed(intervals, lo, hi), on=[*keys, "_block"], how="inner").where(inside).drop("_block")
+
+
+def range_left_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], point: str, lo: str, hi: str) -> DataFrame:
     """Left outer version of :func:`range_join`: unmatched points keep NULL interval columns.
 
-    Meant for disjoint intervals, where every point gets exactly one row.
-    With bucketed intervals only, the residual range test is part of the
-    outer-join condition, so the points are scanned once.  If over-wide
-    intervals exist, distinct points are matched with :func:`range_join`
-    and joined back, which stays exact.
+    The range test is part of the outer-join condition, so the points are
+    scanned once, whatever the intervals look like.
     """
     keys = list(keys)
-    iv = intervals.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))
-    if wide is None:
-        wide = wide_ranges_exist(iv, lo, hi, bits, max_buckets)
-    if wide:
-        pts = points.select(*keys, point).where(F.col(point).isNotNull()).distinct()
-        hits = range_join(pts, iv, keys, point, lo, hi, bits, max_buckets, wide=True)
-        return points.join(hits, on=keys + [point], how="left")
-    b_lo, b_hi = bucket_of(F.col(lo), bits), bucket_of(F.col(hi), bits)
-    narrow = iv.withColumn("_bucket", F.explode(F.sequence(b_lo, b_hi)))
-    pts = points.withColumn("_bucket", bucket_of(F.col(point), bits))
-    p, n = pts.alias("_p"), narrow.alias("_n")
-    cond = [F.col(f"_p.{k}") == F.col(f"_n.{k}") for k in keys + ["_bucket"]]
+    listed = _listed(intervals, lo, hi)
+    p, n = points.withColumn("_block", block_of(point)).alias("_p"), listed.alias("_n")
+    cond = [F.col(f"_p.{k}") == F.col(f"_n.{k}") for k in [*keys, "_block"]]
     cond.append(F.col(f"_p.{point}") >= F.col(f"_n.{lo}"))
     cond.append(F.col(f"_p.{point}") <= F.col(f"_n.{hi}"))
+    rest = [c for c in listed.columns if c not in keys and c != "_block"]
     joined = p.join(n, on=cond, how="left")
-    rest = [c for c in narrow.columns if c not in keys and c != "_bucket"]
     return joined.select(*[F.col(f"_p.{c}") for c in points.columns], *[F.col(f"_n.{c}") for c in rest])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions import COUNT_COLUMNS
-from curbline.operators import ceiling_intervals, ceiling_keys, ceiling_matched_groups, ceiling_wide_hint, count_by
+from curbline.operators import ceiling_intervals, ceiling_keys, ceiling_matched_groups, count_by
 from curbline.plans.inputs import Inputs
 from curbline.plans.trend import segment_trend_report
 
@@ -24,7 +24,7 @@ def heavy_segments_from(tickets: DataFrame, index: DataFrame, min_share: float =
     driver; the per-segment counts are exact, so ``share`` is too.
     """
     t = ceiling_keys(tickets.select("violation_county", "house_number", "street_name"))
-    groups = ceiling_matched_groups(t, ceiling_intervals(index), (), ceiling_wide_hint(index))
+    groups = ceiling_matched_groups(t, ceiling_intervals(index))
     per_segment = count_by(groups, ["physical_id"], weight="n")
     total = per_segment.agg(F.sum("count")).scalar()
     shares = per_segment.select("physical_id", (F.col("count") / total).alias("share"))

@@ -1,6 +1,6 @@
 """Jobs around the three matchers: per-ticket matches, counts and trends.
 
-Per-ticket outputs join tickets straight to the bucketed ranges (one scan,
+Per-ticket outputs join tickets straight to the ranges (one scan,
 the lookup side broadcast when Spark's size check allows).  Counts and
 trends first reduce tickets to distinct addresses with a row count, match
 those, and sum the counts, so the join input shrinks before any shuffle.
@@ -28,10 +28,11 @@ from curbline.operators import (
     year_counts,
     zero_fill,
 )
-from curbline.operators.range_join import wide_ranges_exist
+from curbline.operators.dedup import latest_rows
+from curbline.operators.range_join import block_sql
 from curbline.plans.inputs import Inputs
 from curbline.plans.trend import REPORT_COLUMNS
-from curbline.sources import ticket_address_fields
+from curbline.sources import TICKETS, table_path, ticket_address_fields
 
 
 def ticket_address_fields_job(spark: SparkSession, base: str) -> DataFrame:
@@ -59,6 +60,11 @@ def segment_universe_job(spark: SparkSession, base: str) -> DataFrame:
     return segment_universe(Inputs(spark, base).centerline())
 
 
+def ticket_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Every ticket once: redelivered rows and those that a later reissue replaces are left out."""
+    return latest_rows(spark.read.parquet(table_path(base, TICKETS)), "summons_number", "loaded_at")
+
+
 def segments_by_street_job(spark: SparkSession, base: str) -> DataFrame:
     """Centerline records grouped by exact full name in line order."""
     return segments_by_street(Inputs(spark, base).centerline())
@@ -91,14 +97,12 @@ def _int_sql(col: str) -> str:
     )
 
 
-# The all-ranges match as one Spark SQL statement.  Each centerline side
-# range is cut into buckets of 256 house numbers so the join is an
-# equi-join on name, side and bucket; a range spanning more than 256
-# buckets is joined on name and side alone (the branch below, added only
-# when such ranges exist), which keeps the result exact for any bound.
+# The all-ranges match as one Spark SQL statement.  Each centerline side range
+# is listed under every number block it touches, so the join is an equi-join on
+# name, side and block for ranges of any width.
 MATCHED_SEGMENT_IDS_SQL = """
 WITH seg AS (
-    SELECT physical_id, name, s.parity AS parity, s.lo AS lo, s.hi AS hi
+    SELECT physical_id, name, s.parity AS parity, s.lo AS lo, s.hi AS hi, explode(sequence({lo_block}, {hi_block})) AS block
     FROM (SELECT CAST(physical_id AS STRING) AS physical_id,
                  explode(array_distinct(array(full_stree, st_name))) AS name,
                  l_low_hn, l_high_hn, r_low_hn, r_high_hn
@@ -107,31 +111,19 @@ WITH seg AS (
         named_struct('parity', 1, 'lo', {l_low}, 'hi', {l_high}),
         named_struct('parity', 0, 'lo', {r_low}, 'hi', {r_high}))) x AS s
     WHERE name IS NOT NULL AND s.lo <= s.hi
-), narrow AS (
-    SELECT physical_id, name, parity, lo, hi, explode(sequence(shiftright(lo, 8), shiftright(hi, 8))) AS bucket
-    FROM seg WHERE shiftright(hi, 8) - shiftright(lo, 8) < 256
-), wide AS (
-    SELECT physical_id, name, parity, lo, hi FROM seg WHERE shiftright(hi, 8) - shiftright(lo, 8) >= 256
 ), tk AS (
-    SELECT street_name AS name, h AS house, h % 2 AS parity, shiftright(h, 8) AS bucket
+    SELECT street_name AS name, h AS house, h % 2 AS parity, {house_block} AS block
     FROM (SELECT street_name, {house} AS h FROM {tickets}) t
     WHERE h IS NOT NULL AND street_name IS NOT NULL
 )
-SELECT n.physical_id FROM tk JOIN narrow n
-    ON tk.name = n.name AND tk.parity = n.parity AND tk.bucket = n.bucket AND tk.house BETWEEN n.lo AND n.hi
-{wide_branch}"""
-
-WIDE_BRANCH_SQL = """UNION ALL
-SELECT w.physical_id FROM tk JOIN wide w
-    ON tk.name = w.name AND tk.parity = w.parity AND tk.house BETWEEN w.lo AND w.hi
+SELECT seg.physical_id FROM tk JOIN seg
+    ON tk.name = seg.name AND tk.parity = seg.parity AND tk.block = seg.block AND tk.house BETWEEN seg.lo AND seg.hi
 """
 
 
 def matched_segment_ids_from(spark: SparkSession, tickets: DataFrame, centerline: DataFrame) -> DataFrame:
     """The all-ranges match in Spark SQL over two named views: one id per pair."""
-    wide = wide_ranges_exist(all_ranges_intervals(centerline), "lo", "hi")
     query = MATCHED_SEGMENT_IDS_SQL.format(
-        wide_branch=WIDE_BRANCH_SQL if wide else "",
         centerline="{centerline}",
         tickets="{tickets}",
         house=_int_sql("house_number"),
@@ -139,6 +131,9 @@ def matched_segment_ids_from(spark: SparkSession, tickets: DataFrame, centerline
         l_high=_int_sql("l_high_hn"),
         r_low=_int_sql("r_low_hn"),
         r_high=_int_sql("r_high_hn"),
+        lo_block=block_sql("CAST(s.lo AS BIGINT)"),
+        hi_block=block_sql("CAST(s.hi AS BIGINT)"),
+        house_block=block_sql("CAST(h AS BIGINT)"),
     )
     return sql_over_views(
         spark,
@@ -199,15 +194,15 @@ def first_range_counts(tickets: DataFrame, centerline: DataFrame, with_slot: boo
     return first.select("physical_id", *(["slot"] if with_slot else []), "n")
 
 
-def segment_counts_first_range(spark: SparkSession, base: str) -> DataFrame:
+def segment_counts_first_range(spark: SparkSession, base: str, deduplicate: bool = False) -> DataFrame:
     """Per centerline id, tickets whose first containing record it is."""
-    i = Inputs(spark, base)
+    i = Inputs(spark, base, deduplicate)
     return count_by(first_range_counts(i.tickets(), i.centerline(), False), ["physical_id"], weight="n")
 
 
-def segment_counts_all_ranges(spark: SparkSession, base: str) -> DataFrame:
+def segment_counts_all_ranges(spark: SparkSession, base: str, deduplicate: bool = False) -> DataFrame:
     """Per centerline id, the number of all-ranges pairs it takes part in."""
-    i = Inputs(spark, base)
+    i = Inputs(spark, base, deduplicate)
     return count_by(all_ranges_pair_counts(i.tickets(), i.centerline(), False), ["physical_id"], weight="n")
 
 
@@ -217,15 +212,15 @@ def _centerline_trend(counted: DataFrame, centerline: DataFrame) -> DataFrame:
     return with_slope(filled).select(*REPORT_COLUMNS).orderBy("physical_id")
 
 
-def segment_trend_all_ranges(spark: SparkSession, base: str) -> DataFrame:
+def segment_trend_all_ranges(spark: SparkSession, base: str, deduplicate: bool = False) -> DataFrame:
     """Five-year trend per centerline id, every containing record counted."""
-    i = Inputs(spark, base)
+    i = Inputs(spark, base, deduplicate)
     cl = i.centerline()
     return _centerline_trend(all_ranges_pair_counts(i.tickets(), cl, True), cl)
 
 
-def segment_trend_first_range(spark: SparkSession, base: str) -> DataFrame:
+def segment_trend_first_range(spark: SparkSession, base: str, deduplicate: bool = False) -> DataFrame:
     """Five-year trend per centerline id, each ticket counted for its first containing record."""
-    i = Inputs(spark, base)
+    i = Inputs(spark, base, deduplicate)
     cl = i.centerline()
     return _centerline_trend(first_range_counts(i.tickets(), cl, True), cl)

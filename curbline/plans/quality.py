@@ -21,14 +21,12 @@ from curbline.operators import (
     build_street_index,
     ceiling_intervals,
     ceiling_keys,
-    ceiling_wide_hint,
-    first_range_intervals,
     first_range_winners,
     overlapping_ranges,
     range_gaps,
+    range_left_join,
     segment_universe,
 )
-from curbline.operators.range_join import range_left_join, wide_ranges_exist
 from curbline.plans.inputs import Inputs
 from curbline.sources import write_lines
 
@@ -99,7 +97,7 @@ def unmatched_tickets_from(tickets: DataFrame, index: DataFrame) -> DataFrame:
     street_keys = index.select("borough", "street").distinct().withColumn("_known", F.lit(True))
     iv = ceiling_intervals(index).select("borough", "street", "parity", "lo", "hi", F.col("physical_id").alias("_pid"))
     known = keyed.join(street_keys, ["borough", "street"], "left")
-    placed = range_left_join(known, iv, ["borough", "street", "parity"], "house", "lo", "hi", wide=ceiling_wide_hint(index))
+    placed = range_left_join(known, iv, ["borough", "street", "parity"], "house", "lo", "hi")
     reason = (
         F.when(F.col("borough").isNull(), "county")
         .when(F.col("house").isNull(), "house")
@@ -196,9 +194,8 @@ def matcher_agreement_from(tickets: DataFrame, centerline: DataFrame, index: Dat
         "borough", F.col("street").alias("ustreet"), F.col("parity").alias("p2"), F.col("lo").alias("c_lo"),
         F.col("hi").alias("c_hi"), F.col("physical_id").alias("id3"),
     )
-    with3 = range_left_join(keyed, ceiling, ["borough", "ustreet", "p2"], "h2", "c_lo", "c_hi", wide=ceiling_wide_hint(index))
-    wide = wide_ranges_exist(first_range_intervals(centerline), "lo", "hi")
-    winners = first_range_winners(centerline, wide).select(
+    with3 = range_left_join(keyed, ceiling, ["borough", "ustreet", "p2"], "h2", "c_lo", "c_hi")
+    winners = first_range_winners(centerline).select(
         F.col("street").alias("name"), F.col("parity").alias("p2"), F.col("lo").alias("f_lo"),
         F.col("hi").alias("f_hi"), F.col("physical_id").alias("id2"),
     )

@@ -123,7 +123,6 @@ def test_repeated_tickets_stay_repeated(spark, centerline):
 
 
 def test_wide_ranges_are_matched_exactly(spark):
-    # A range far wider than the bucket grid takes the exact fallback path.
     centerline = spark.createDataFrame(
         [(7, 0, "1", "LONG RD", "LONG", "1", "99999999", "2", "100000000")], SEGMENT_SCHEMA
     )
@@ -194,17 +193,28 @@ def test_worked_addresses(spark):
 
 
 def test_ceiling_with_huge_bounds_stays_exact(spark):
-    from curbline.operators import ceiling_wide_hint
-
+    top = 2**63 - 1
     index = spark.createDataFrame(
-        [(1, "OAK ST", 1, 99, "a", 0), (1, "OAK ST", 1, 10**12 + 1, "b", 1), (1, "OAK ST", 0, 10**15, "c", 0)],
+        [(1, "OAK ST", 1, 99, "a", 0), (1, "OAK ST", 1, 10**12 + 1, "b", 1), (1, "OAK ST", 0, 10**15, "c", 0),
+         (1, "ELM ST", 1, top, "d", 0), (1, "ELM ST", 1, top, "e", 1), (1, "ELM ST", 1, 9, "f", 2)],
         "borough int, street string, parity int, bound bigint, physical_id string, seg_order bigint",
     )
-    assert ceiling_wide_hint(index) is None
-    assert ceiling_wide_hint(index.where("bound < 100")) is False
     tickets = spark.createDataFrame(
-        [(1, "NY", "51", "OAK ST"), (2, "NY", "777777777", "OAK ST"), (3, "NY", "1000000000003", "OAK ST"), (4, "NY", "8", "OAK ST")],
+        [(1, "NY", "51", "OAK ST"), (2, "NY", "777777777", "OAK ST"), (3, "NY", "1000000000003", "OAK ST"), (4, "NY", "8", "OAK ST"),
+         (5, "NY", "7", "ELM ST"), (6, "NY", str(top), "ELM ST")],
         "summons_number bigint, violation_county string, house_number string, street_name string",
     )
-    got = {r.summons_number: r.physical_id for r in match_ceiling(tickets, index).collect()}
-    assert got == {1: "a", 2: "b", 4: "c"}
+    got = sorted((r.summons_number, r.physical_id) for r in match_ceiling(tickets, index).collect())
+    assert got == [(1, "a"), (2, "b"), (4, "c"), (5, "d"), (6, "d")]
+
+
+def test_blocks_rise_with_the_number_and_stay_few(spark):
+    from curbline.operators.range_join import block_of
+
+    edges = {s * (2**k + d) for k in range(63) for d in (-1, 0, 1) for s in (1, -1)} | {2**63 - 1, -(2**63)}
+    values = sorted(edges | set(range(-70_000, 70_000, 97)))
+    rows = spark.createDataFrame([(v,) for v in values], "v bigint").select("v", block_of("v").alias("b")).collect()
+    blocks = [r.b for r in sorted(rows)]
+    assert blocks == sorted(blocks)
+    assert blocks[-1] - blocks[0] < 6600
+    assert {r.b for r in rows if 0 <= r.v < 65_536} == set(range(256))
