@@ -1,6 +1,6 @@
 """Column expressions used by the matchers and reports."""
 
-from curbline.functions.codes import COUNTY_BOROUGH, borough_code, borough_from_file_name
+from curbline.functions.codes import ALL_COUNTY_CODES, COUNTY_BOROUGH, borough_code, borough_from_file_name
 from curbline.functions.house_numbers import bound_digits, house_digits, house_parity, lenient_int
 from curbline.functions.text import (
     REPORT_YEARS,
@@ -14,15 +14,17 @@ from curbline.functions.text import (
     year_slot,
     year_suffix,
 )
-from curbline.functions.trend import COUNT_COLUMNS, count_per_slot, format_slope, ols_slope, slope_numerator
+from curbline.functions.trend import COUNT_COLUMNS, count_columns, count_per_slot, format_slope, ols_slope, slope_numerator
 
 __all__ = [
+    "ALL_COUNTY_CODES",
     "COUNTY_BOROUGH",
     "COUNT_COLUMNS",
     "REPORT_YEARS",
     "borough_code",
     "borough_from_file_name",
     "bound_digits",
+    "count_columns",
     "count_per_slot",
     "empty_if_null",
     "fold_spaces_upper",

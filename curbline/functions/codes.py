@@ -21,6 +21,17 @@ COUNTY_BOROUGH = {
     "ST": 5,
 }
 
+# Further spellings found on tickets, which the default reading leaves out.
+ALL_COUNTY_CODES = COUNTY_BOROUGH | {
+    "MN": 1,
+    "BRONX": 2,
+    "KINGS": 3,
+    "QNS": 4,
+    "QUEEN": 4,
+    "R": 5,
+    "RICH": 5,
+}
+
 
 def borough_code(c, mapping: Mapping[str, int] = COUNTY_BOROUGH) -> Column:
     """Borough number of a county code; NULL for any other code or NULL.

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from curbline.functions._col import as_col
 from curbline.functions.text import REPORT_YEARS
 
-COUNT_COLUMNS = tuple(f"count_{y}" for y in REPORT_YEARS)
+
+def count_columns(years: Sequence[int]) -> tuple[str, ...]:
+    """Names of the yearly count columns."""
+    return tuple(f"count_{y}" for y in years)
+
+
+COUNT_COLUMNS = count_columns(REPORT_YEARS)
 
 
 def slope_weights(n: int) -> list[int]:

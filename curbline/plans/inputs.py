@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.operators.dedup import latest_rows
 from curbline.sources import (
     CENTERLINE,
     COMPLAINTS,
@@ -21,14 +22,19 @@ from curbline.sources import (
 
 
 class Inputs:
-    """The tables under ``base`` and the parsed side inputs derived from them."""
+    """The tables under ``base`` and the parsed side inputs derived from them.
 
-    def __init__(self, spark: SparkSession, base: str):
+    With ``deduplicate``, redelivered and superseded ticket rows are left out.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, deduplicate: bool = False):
         self.spark = spark
         self.base = base
+        self.deduplicate = deduplicate
 
     def tickets(self) -> DataFrame:
-        return read_table(self.spark, self.base, TICKETS)
+        delivered = read_table(self.spark, self.base, TICKETS)
+        return latest_rows(delivered, "summons_number", "loaded_at") if self.deduplicate else delivered
 
     def centerline(self) -> DataFrame:
         return read_table(self.spark, self.base, CENTERLINE)

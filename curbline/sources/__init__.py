@@ -1,6 +1,7 @@
 """Table loaders, scans, parsers and sinks."""
 
 from curbline.sources.csv import pick_positions, project_columns, read_csv_text_columns, scan_lines
+from curbline.sources.delivered import read_centerline, read_narrow_tickets
 from curbline.sources.fields import complaint_fields, ticket_address_fields
 from curbline.sources.segment_list import parse_segment_list
 from curbline.sources.sinks import write_csv, write_lines
@@ -29,8 +30,10 @@ __all__ = [
     "parse_street_index",
     "pick_positions",
     "project_columns",
+    "read_centerline",
     "read_complaints",
     "read_csv_text_columns",
+    "read_narrow_tickets",
     "read_street_index_lines",
     "read_table",
     "read_tickets",

@@ -17,25 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.functions.codes import borough_from_file_name
+from curbline.sources.positions import numbered_rows
 
 INDEX_COLUMNS = ["borough", "street", "parity", "bound", "physical_id", "seg_order"]
 
 
 def read_street_index_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Raw lines of lookup files as ``file_name, line_no, line``.
-
-    A file is read whole so that line numbers are exact; lookup files are
-    written once per borough and stay small next to the ticket data.
-    """
-    raw = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value")
-    )
-    lines = raw.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    return lines.select(
-        "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
-    ).where(F.col("line") != "")
+    """Raw lines of lookup files as ``file_name, line_no, line``; blank lines are left out but counted."""
+    raw = spark.read.text(paths, lineSep="\n")
+    lines = numbered_rows(raw.select("value", F.col("_metadata.file_name").alias("file_name"), "_metadata"), per_file=True)
+    return lines.select("file_name", "line_no", F.regexp_replace("value", "\r$", "").alias("line")).where(F.col("line") != "")
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.functions import COUNT_COLUMNS
-from curbline.operators import match_all_ranges, match_ceiling, match_first_range
-from curbline.plans import trend
+from curbline.operators import build_street_index, ceiling_intervals, match_all_ranges, match_ceiling, match_first_range
+from curbline.plans import quality, refresh, trend
 from curbline.plans.inputs import Inputs
 from curbline.plans.matchers import matched_segment_ids_from
 from helpers import rows
@@ -42,6 +42,21 @@ def test_ticket_scan_reads_only_needed_columns(inputs):
         assert "plate_id" not in schema and "violation_description" not in schema
 
 
+@pytest.mark.parametrize("report", [
+    lambda t, cl, idx: quality.matcher_agreement_from(t, cl, idx),
+    lambda t, cl, idx: quality.unmatched_tickets_from(t, idx),
+    lambda t, cl, idx: match_first_range(t, cl),
+    lambda t, cl, idx: refresh.lookup_moves(t, ceiling_intervals(idx), ceiling_intervals(build_street_index(cl), ("bound", "seg_order"))),
+])
+def test_one_malformed_bound_changes_no_plan(inputs, report):
+    t, cl, idx = inputs.tickets(), inputs.centerline(), inputs.street_index()
+    huge = cl.withColumns({"l_low_hn": F.lit("1"), "l_high_hn": F.lit("9" * 18)}).limit(1)
+    for centerline in (cl, cl.unionByName(huge)):
+        plan = _plan(report(t, centerline, idx))
+        assert len([line for line in plan.split("\n") if "FileScan" in line and "parking_tickets" in line]) == 1
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 def test_single_answer_matchers_give_at_most_one_row_per_ticket(inputs):
     t, cl, idx = inputs.tickets(), inputs.centerline(), inputs.street_index()
     n = t.count()
