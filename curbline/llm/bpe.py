@@ -17,6 +17,7 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -183,33 +184,27 @@ def encoded(content: str, text: Column) -> Column:
     return encode(text)
 
 
-def decoded(content: str, ids: Column) -> Column:
-    """The text of each array of token ids."""
+def token_digests(content: str, text: Column) -> Column:
+    """Struct (n_tokens, ids_sha256, decoded_sha256) for each text, encoded and decoded again."""
 
-    @F.pandas_udf("string")
-    def decode(arrays: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pairs = BytePairs(content)
-        for batch in arrays:
-            yield pd.Series([pairs.decode(ids) for ids in batch], dtype=object)
+        for batch in texts:
+            rows = [
+                (len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(pairs.decode(ids).encode()).hexdigest())
+                for part in slices(batch)
+                for ids in pairs.encode(part)
+            ]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decode(ids)
+    return digest(text)
 
 
 def document_tokens(spark: SparkSession, folder: str, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
     """Every document encoded and decoded: token count and digests of its ids and decoded text."""
-    content = tokenizer_file(vocabulary)
-
-    @F.pandas_udf("binary")
-    def little_endian(arrays: pd.Series) -> pd.Series:
-        return pd.Series([np.asarray(ids, "<u4").tobytes() for ids in arrays], dtype=object)
-
-    ids = read(spark, folder, "documents").select("doc_id", encoded(content, whole_text()).alias("ids"))
-    return ids.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
-        F.sha2(decoded(content, F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    found = token_digests(tokenizer_file(vocabulary), whole_text())
+    return read(spark, folder, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def encode_documents(documents: DataFrame, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:

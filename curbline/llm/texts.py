@@ -35,31 +35,37 @@ def ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 class IdPool:
-    """Ids of words that were encoded before; new words are encoded together.
+    """Ids of words that were encoded before; new words are encoded together, ``TOGETHER`` at a time.
 
     ``encode`` takes a list of words and returns a sequence of ids for each.
-    The pool is emptied once it holds ``most`` words, which bounds its memory.
+    The pool is emptied once its words hold ``most`` characters, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable], most: int = 500_000):
+    TOGETHER = 20_000
+
+    def __init__(self, encode: Callable[[list], Iterable], most: int = 2_000_000):
         self.encode, self.most = encode, most
         self._clear()
 
     def _clear(self) -> None:
         self.index: dict = {}
+        self.size = 0
         self.ids = np.empty(0, np.uint32)
         self.start = np.zeros(1, np.int64)
 
     def documents(self, documents: list[list]) -> list[np.ndarray]:
         """The ids of each document, given as a list of words."""
-        if len(self.index) > self.most:
+        if self.size > self.most:
             self._clear()
-        if new := list({w for words in documents for w in words if w not in self.index}):
-            coded = [np.asarray(ids, np.uint32) for ids in self.encode(new)]
-            ends = self.start[-1] + np.cumsum([len(ids) for ids in coded])
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.ids = np.concatenate([self.ids, *coded])
-            self.start = np.concatenate([self.start, ends])
+        new = list({w for words in documents for w in words if w not in self.index})
+        ids, ends = [self.ids], [self.start]
+        for k in range(0, len(new), self.TOGETHER):
+            coded = [np.asarray(x, np.uint32) for x in self.encode(new[k : k + self.TOGETHER])]
+            ids.append(np.concatenate(coded))
+            ends.append(ends[-1][-1] + np.cumsum([len(x) for x in coded]))
+        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
+        self.size += sum(map(len, new))
+        self.ids, self.start = np.concatenate(ids), np.concatenate(ends)
         out = []
         for words in documents:
             at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
@@ -67,7 +73,7 @@ class IdPool:
         return out
 
 
-def slices(texts: Iterable[str], chars: int = 4_000_000) -> Iterable[list[str]]:
+def slices(texts: Iterable[str], chars: int = 1_000_000) -> Iterable[list[str]]:
     """Consecutive texts in lists of about ``chars`` characters, at least one text each."""
     part, size = [], 0
     for text in texts:
