@@ -149,9 +149,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *map(count, KINDS),
+        *map(count, KINDS[:3]),
         F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
+        count("entropy"),
     )
 
 
