@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,9 @@ from curbline.llm.texts import IdPool, read, slices, whole_text
 from curbline.storage import run_folder
 
 BLOCK = 1 << 16
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
+# Words encoded in one call.
+JOINED = 200
 # Python counts U+001C to U+001F as white space; tokenizers encode them.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WORD = re.compile(r"[\S\x1c-\x1f]+")
@@ -57,6 +59,34 @@ def split_words(text: str) -> list[str]:
     return WORD.findall(text) if SEPARATORS.search(text) else text.split()
 
 
+def word_coder(content: str) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function that gives the ids of each word, for the content of a tokenizer file.
+
+    Words are encoded many at a time, with a special token between them, which
+    costs much less than a result object for every word.
+    """
+    coder = Tokenizer.from_str(content)
+    coder.no_truncation()
+    coder.no_padding()
+    mark_id, mark = next(((k, t.content) for k, t in coder.get_added_tokens_decoder().items() if t.special), (None, None))
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.asarray(coder.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def encode(words: list[str]) -> list[np.ndarray]:
+        out: list[np.ndarray] = []
+        for k in range(0, len(words), JOINED):
+            group = words[k : k + JOINED]
+            ids = ids_of(mark.join(group)) if mark else np.empty(0, np.uint32)
+            cuts = np.flatnonzero(ids == mark_id)
+            # A word that holds the special token itself would give more cuts.
+            apart = len(cuts) == len(group) - 1 and mark
+            out += np.split(np.delete(ids, cuts), cuts - np.arange(len(cuts))) if apart else map(ids_of, group)
+        return out
+
+    return encode
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Write the ids of all documents in ascending doc_id order; ``tokenizer`` is the file's content.
 
@@ -64,10 +94,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = Tokenizer.from_str(tokenizer)
-        coder.no_truncation()
-        coder.no_padding()
-        pool = IdPool(lambda words: [e.ids for e in coder.encode_batch(words, add_special_tokens=False)])
+        pool = IdPool(word_coder(tokenizer))
         part, chunk = TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
