@@ -50,14 +50,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class OrdinalModel:
     """Shared weights and ordered thresholds, fitted by full-batch Adam."""
 
-    def __init__(self, texts: list[str], grades: np.ndarray, levels: int):
+    def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, levels: int):
+        """Fit on the features of rated texts."""
         self.levels = levels
         self.weights = np.zeros(BUCKETS)
         self.forms = np.zeros(len(FORMS) + 1)
         self.cuts = np.full(levels - 1, -30.0)
-        if not len(texts):
+        if not len(rows):
             return
-        rows = [features(t) for t in texts]
         text = np.repeat(np.arange(len(rows)), [len(b) for b, _ in rows])
         bucket = np.concatenate([b for b, _ in rows])
         common = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS) >= MIN_TEXTS)
@@ -97,11 +97,25 @@ class OrdinalModel:
         return 1 - _sigmoid(self.cuts - self.weights[buckets].sum() - forms @ self.forms)
 
 
-def fit(rated: DataFrame, levels: int) -> OrdinalModel:
-    """Fit on rows (doc_id, text, grade), at most ``SAMPLE`` of them in the order of their hash."""
-    rows = rated.where("grade is not null").select(whole_text().alias("text"), "grade", F.xxhash64("doc_id", "grade").alias("h"))
-    sample = rows.orderBy("h").limit(SAMPLE).toPandas()
-    return OrdinalModel(sample["text"].tolist(), sample["grade"].to_numpy(np.int64), levels)
+def fit(documents: DataFrame, ratings: DataFrame, levels: int) -> OrdinalModel:
+    """Fit on documents (doc_id, text) with ratings (doc_id, grade), at most ``SAMPLE`` ratings in the order of their hash.
+
+    The sample is taken from the ratings alone, so the texts stay where they
+    are; tasks turn them into features, and only those are collected.
+    """
+    key = F.xxhash64("doc_id", "grade")
+    sample = ratings.where("grade is not null").select("doc_id", "grade", key.alias("h")).orderBy("h", "doc_id").limit(SAMPLE)
+
+    @F.pandas_udf("buckets array<int>, forms array<double>")
+    def measure(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            yield pd.DataFrame([features(t) for t in batch], columns=["buckets", "forms"])
+
+    rated = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
+    rated = rated.select("doc_id", "grade", "h", measure("text").alias("f"))
+    found = rated.select("doc_id", "grade", "h", "f.*").toPandas().sort_values(["h", "doc_id"])
+    rows = [(np.asarray(b, np.int64), np.asarray(f)) for b, f in zip(found["buckets"], found["forms"])]
+    return OrdinalModel(rows, found["grade"].to_numpy(np.int64), levels)
 
 
 def grade(model: OrdinalModel, text: Column) -> Column:
@@ -120,6 +134,6 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document: 0 toxic, 1 poor, 2 good; kept if good is the likelier side."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
     rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    model = fit(documents.join(read(spark, folder, "labels").select("doc_id", rating.alias("grade")), "doc_id"), 3)
+    model = fit(documents, read(spark, folder, "labels").select("doc_id", rating.alias("grade")), 3)
     found = documents.select("doc_id", grade(model, whole_text()).alias("found")).select("doc_id", "found.*")
     return found.withColumn("kept", F.col("top_probability") >= 0.5)
