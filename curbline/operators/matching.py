@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions import (
@@ -125,14 +125,26 @@ def ceiling_matched_groups(keyed: DataFrame, intervals: DataFrame, extra: Sequen
     return ceiling_lookup(addr, intervals).drop("parity")
 
 
+def street_keys(index: DataFrame) -> DataFrame:
+    """The lookup's streets (borough, street), each listed once per ``share`` of its tickets.
+
+    Tickets that join on their share too spread a hot street over many tasks,
+    also where the streets are too many for a broadcast.
+    """
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
+    return index.select("borough", "street").distinct().withColumn("share", shares)
+
+
+def ticket_share() -> Column:
+    """The share of its street's tickets that a ticket belongs to."""
+    return F.pmod(F.xxhash64("summons_number"), F.lit(SHARES)).cast("int").alias("share")
+
+
 def known_street_tickets(tickets: DataFrame, index: DataFrame, mapping: Mapping[str, int] = COUNTY_BOROUGH) -> DataFrame:
     """Tickets whose upper-cased street is a lookup key in their borough.
 
-    A left-semi join on the street and a share of the tickets.  The few street
-    keys are listed once per share, so the tickets of a hot street spread over
-    many tasks also where the keys are too many for a broadcast.
+    A left-semi join on the street and a share of its tickets (see :func:`street_keys`).
     """
-    keys = index.select("borough", "street").distinct().withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     keyed = tickets.select(
         "summons_number",
         "violation_county",
@@ -140,9 +152,9 @@ def known_street_tickets(tickets: DataFrame, index: DataFrame, mapping: Mapping[
         "street_name",
         borough_code("violation_county", mapping).alias("borough"),
         normalize_street("street_name").alias("street"),
-        F.pmod(F.xxhash64("summons_number"), F.lit(SHARES)).cast("int").alias("share"),
+        ticket_share(),
     ).where(F.col("borough").isNotNull())
-    return keyed.join(keys, ["borough", "street", "share"], "left_semi").select(
+    return keyed.join(street_keys(index), ["borough", "street", "share"], "left_semi").select(
         "summons_number", "violation_county", "house_number", "street_name"
     )
 

@@ -27,6 +27,7 @@ from curbline.operators import (
     range_left_join,
     segment_universe,
 )
+from curbline.operators.matching import street_keys, ticket_share
 from curbline.plans.inputs import Inputs
 from curbline.sources import write_lines
 
@@ -94,9 +95,9 @@ def unmatched_tickets_from(tickets: DataFrame, index: DataFrame) -> DataFrame:
     intervals in two left joins, each ticket getting at most one interval.
     """
     keyed = ceiling_keys(tickets.select("summons_number", "violation_county", "house_number", "street_name"))
-    street_keys = index.select("borough", "street").distinct().withColumn("_known", F.lit(True))
     iv = ceiling_intervals(index).select("borough", "street", "parity", "lo", "hi", F.col("physical_id").alias("_pid"))
-    known = keyed.join(street_keys, ["borough", "street"], "left")
+    listed = street_keys(index).withColumn("_known", F.lit(True))
+    known = keyed.withColumn("share", ticket_share()).join(listed, ["borough", "street", "share"], "left")
     placed = range_left_join(known, iv, ["borough", "street", "parity"], "house", "lo", "hi")
     reason = (
         F.when(F.col("borough").isNull(), "county")
