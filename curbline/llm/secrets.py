@@ -50,12 +50,13 @@ CLASSES = (
     (re.compile(NAME.format("[A-Za-z]")), 4.1),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7),
 )
-# Runs that look random but are public: UUIDs, paths and addresses, and sample values.
+# Runs that look random but are public: UUIDs, and paths and addresses.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
     re.compile(r"/?([a-z0-9_-]{1,19}/)+[A-Za-z0-9_-]{0,19}"),
-    re.compile(r".*(example|placeholder|abcdefghij|0123456789).*", re.I),
 )
+# Marks of a sample value.  They excuse only themselves, not what a run holds beside them.
+SAMPLE = re.compile(r"example|placeholder|abcdefghij|0123456789", re.I)
 
 
 def _gain(n: int) -> float:
@@ -80,6 +81,8 @@ def peak_entropy(run: str, width: int = WINDOW) -> float:
 
 
 def looks_random(run: str) -> bool:
+    if SAMPLE.search(run):
+        return any(looks_random(part) for part in SAMPLE.split(run) if len(part) >= WINDOW)
     least = next(least for kind, least in CLASSES if kind.fullmatch(run))
     return peak_entropy(run) >= least and not any(a.fullmatch(run) for a in ALLOWED)
 
