@@ -22,6 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,18 +173,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text()
 
 
-def encoded(content: str, text: Column) -> Column:
-    """Array of token ids for each text."""
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = BytePairs(content)
-        for batch in texts:
-            yield pd.Series([ids.astype(np.int32) for part in slices(batch) for ids in pairs.encode(part)], dtype=object)
-
-    return encode(text)
-
-
 def token_digests(content: str, text: Column) -> Column:
     """Struct (n_tokens, ids_sha256, decoded_sha256) for each text, encoded and decoded again."""
 
@@ -209,4 +198,19 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str = "byte_bp
 
 def encode_documents(documents: DataFrame, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
     """doc_id and token ids of every document."""
-    return documents.select("doc_id", encoded(tokenizer_file(vocabulary), whole_text()).alias("ids"))
+    content = tokenizer_file(vocabulary)
+    texts = documents.select("doc_id", whole_text().alias("text"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = BytePairs(content)
+        for batch in batches:
+            done = 0
+            # Each slice leaves the worker before the next one is read.
+            for part in slices(t.as_py() for t in batch["text"]):
+                ids = pairs.encode(part)
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                coded = pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(done, len(part)), coded], ["doc_id", "ids"])
+                done += len(part)
+
+    return texts.mapInArrow(encode, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")

@@ -43,7 +43,7 @@ class IdPool:
 
     TOGETHER = 20_000
 
-    def __init__(self, encode: Callable[[list], Iterable], most: int = 2_000_000):
+    def __init__(self, encode: Callable[[list], Iterable], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self._clear()
 
