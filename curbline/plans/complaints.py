@@ -10,7 +10,7 @@ before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.functions import (
@@ -150,6 +150,34 @@ def top_company_share(spark: SparkSession, base: str) -> DataFrame:
     return top.withColumn("top_pct", truncated_percent("top_complaints", "complaints"))
 
 
+def company_turnover_from(complaints: DataFrame) -> DataFrame:
+    """Per product and year: companies that stayed, returned, are new, or dropped out since the year before.
+
+    Only years of four digits take part.  A company's years within a product
+    are compared one with the next, so each window holds a few years.
+    """
+    present = complaint_keys(complaints).where(F.col("year").rlike(r"\A[0-9]{4}\z")).distinct()
+    present = present.withColumn("year", F.col("year").cast("int"))
+    years = Window.partitionBy("product", "company").orderBy("year")
+    before, after = F.lag("year").over(years), F.lead("year").over(years)
+    kind = F.when(before.isNull(), "newcomers").when(before == F.col("year") - 1, "stayed").otherwise("returned")
+    gone = F.when(after.isNull() | (after > F.col("year") + 1), "dropped")
+    moves = present.select("product", "year", kind.alias("kind"), gone.alias("gone"))
+    moves = moves.select(
+        "product",
+        F.inline(F.array(F.struct("year", "kind"), F.struct((F.col("year") + 1).alias("year"), F.col("gone").alias("kind")))),
+    )
+    names = ["stayed", "returned", "newcomers", "dropped"]
+    counts = moves.groupBy("product", "year").agg(*[F.count_if(F.col("kind") == n).alias(n) for n in names])
+    counts = counts.where("stayed + returned + newcomers > 0")
+    return counts.select("product", F.lpad(F.col("year").cast("string"), 4, "0").alias("year"), *names)
+
+
+def company_turnover(spark: SparkSession, base: str) -> DataFrame:
+    """How the summary's company numbers change from year to year, per product."""
+    return company_turnover_from(Inputs(spark, base).complaints())
+
+
 def company_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
     """Company names counted apart that differ only in case or outer white space."""
     c = complaint_fields(Inputs(spark, base).complaints()).select("company")

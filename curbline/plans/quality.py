@@ -87,14 +87,14 @@ def street_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ unmatched
 
 
-def unmatched_tickets_from(tickets: DataFrame, index: DataFrame) -> DataFrame:
-    """Tickets the ceiling matcher drops, with the first reason it fails.
+def with_reason(tickets: DataFrame, index: DataFrame) -> DataFrame:
+    """All tickets with the first ``reason`` the ceiling matcher cannot place them, NULL if it can.
 
     Reasons in order: ``county``, ``house``, ``street``, ``range``, ``id``.
     One scan: tickets meet the street-key set and the disjoint ceiling
     intervals in two left joins, each ticket getting at most one interval.
     """
-    keyed = ceiling_keys(tickets.select("summons_number", "violation_county", "house_number", "street_name"))
+    keyed = ceiling_keys(tickets)
     iv = ceiling_intervals(index).select("borough", "street", "parity", "lo", "hi", F.col("physical_id").alias("_pid"))
     listed = street_keys(index).withColumn("_known", F.lit(True))
     known = keyed.withColumn("share", ticket_share()).join(listed, ["borough", "street", "share"], "left")
@@ -106,9 +106,13 @@ def unmatched_tickets_from(tickets: DataFrame, index: DataFrame) -> DataFrame:
         .when(F.col("_pid").isNull(), "range")
         .when(F.col("_pid") == "", "id")
     )
-    return placed.select("summons_number", "violation_county", "house_number", "street_name", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return placed.select(*tickets.columns, reason.alias("reason"))
+
+
+def unmatched_tickets_from(tickets: DataFrame, index: DataFrame) -> DataFrame:
+    """Tickets the ceiling matcher drops, with the first reason it fails (see :func:`with_reason`)."""
+    fields = tickets.select("summons_number", "violation_county", "house_number", "street_name")
+    return with_reason(fields, index).where(F.col("reason").isNotNull())
 
 
 def unmatched_tickets(spark: SparkSession, base: str) -> DataFrame:

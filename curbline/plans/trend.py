@@ -25,6 +25,7 @@ from curbline.functions import (
     year_slot,
     year_suffix,
 )
+from curbline.functions.months import utc_month
 from curbline.operators import (
     build_street_index,
     ceiling_intervals,
@@ -151,6 +152,16 @@ def segment_year_counts(spark: SparkSession, base: str, deduplicate: bool = Fals
     return segment_year_counts_from(i.tickets(), i.street_index())
 
 
+def segment_trend_by_load_month(spark: SparkSession, base: str) -> DataFrame:
+    """The yearly counts per matched segment, split by the month (UTC) in which the tickets were loaded."""
+    i = Inputs(spark, base)
+    t = i.tickets()
+    t = t.select("issue_date", "violation_county", "house_number", "street_name", utc_month("loaded_at").alias("load_month"))
+    keyed = ceiling_keys(t).withColumn("slot", year_slot(year_suffix("issue_date"))).where(F.col("slot").isNotNull())
+    groups = ceiling_matched_groups(keyed, ceiling_intervals(i.street_index()), ["slot", "load_month"])
+    return year_counts(groups, ["physical_id", "load_month"], weight="n")
+
+
 def street_trend_report(spark: SparkSession, base: str, deduplicate: bool = False) -> DataFrame:
     """Five-year ticket trend per borough and street, over all its segments."""
     i = Inputs(spark, base, deduplicate)
