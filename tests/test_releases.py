@@ -55,8 +55,10 @@ def test_load_months_add_up_to_the_yearly_counts(spark, inputs):
     split = trend.segment_trend_by_load_month(spark, inputs.base)
     sums = split.groupBy("physical_id").agg(*[F.sum(f"count_{y}").alias(f"count_{y}") for y in YEARS])
     assert sorted(sums.collect()) == sorted(trend.segment_year_counts(spark, inputs.base).collect())
-    months = Counter(r.loaded_at.strftime("%Y-%m") for r in inputs.tickets().collect())
-    assert {r.load_month for r in split.collect()} <= set(months)
+    sides = entries(inputs.street_index().collect(), lambda r: r.seg_order)
+    placed = ((segment(r, sides), r.loaded_at.strftime("%Y-%m"), year(r)) for r in inputs.tickets().collect())
+    expected = Counter(key for key in placed if key[0] and key[2])
+    assert {(r.physical_id, r.load_month, y): r[f"count_{y}"] for r in split.collect() for y in YEARS if r[f"count_{y}"]} == expected
 
 
 def test_every_delivered_row_has_one_outcome(spark, inputs, scratch):
