@@ -1,11 +1,9 @@
 """Byte-level BPE encoding and decoding with a pair occurrence index.
 
-The new words of a batch are laid out in one row of symbols, with an index of
-the mergeable pairs and their positions.  Ranks are applied in ascending order,
-each at all its positions at once; a merge touches only the two neighbouring
-pairs.  Words do not affect each other, so short words advance together, each
-with its own lowest rank.  Long words share one heap of active ranks, since
-each may need thousands of them.  Words seen before are looked up.
+The new words of a batch are laid out in one row of symbols, with an index from
+each mergeable pair to all its positions.  The active pairs are taken in
+ascending order of their ranks, each at all its positions; a merge enters the
+two pairs that it makes into the index.  Words seen before are looked up.
 
 Null and empty texts have no ids.
 """
@@ -15,7 +13,6 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
 from pathlib import Path
@@ -31,9 +28,7 @@ from curbline.llm.texts import IdPool, read, slices, whole_text
 
 # The split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-END = -1
-LONG = 200
-NO_RANK = 1 << 40
+GONE = -1
 
 
 def byte_letters() -> list[str]:
@@ -53,13 +48,11 @@ class BytePairs:
         letters = byte_letters()
         self.byte_id = [vocab[x] for x in letters]
         self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in spec["model"]["merges"]]
-        self.rank = {(a, b): r for r, (a, b, _) in enumerate(self.merges)}
-        parts = np.array(self.merges, np.int64).reshape(-1, 3)
-        self.end = max(vocab.values()) + 1
-        keys = parts[:, 0] * (self.end + 1) + parts[:, 1]
-        self.order = np.argsort(keys)
-        self.keys, self.whole = keys[self.order], parts[:, 2]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        # A symbol that no pair holds stands between words; pairs are numbered left * base + right.
+        self.end = max(*vocab.values(), *self.special.values()) + 1
+        self.base = self.end + 1
+        self.rank = {a * self.base + b: r for r, (a, b, _) in enumerate(self.merges)}
         byte_of = {x: b for b, x in enumerate(letters)}
         self.piece = {k: bytes(byte_of[x] for x in piece) for piece, k in vocab.items() if piece not in self.special}
         self.piece |= {k: text.encode() for text, k in self.special.items()}
@@ -67,91 +60,66 @@ class BytePairs:
         self.split = regex.compile(f"({names})") if names else None
         self.pool = IdPool(self.merge)
 
-    def merge(self, words: list[str]) -> list:
-        """Ids of each word."""
-        coded = [w.encode() for w in words]
-        long = [k for k, w in enumerate(words) if len(coded[k]) > LONG or w in self.special]
-        out: list = self.merge_short([b"" if w in self.special or len(c) > LONG else c for w, c in zip(words, coded)])
-        for k, ids in zip(long, self.merge_long([words[k] for k in long])):
-            out[k] = ids
-        return out
-
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair of symbols, ``NO_RANK`` if it never merges."""
-        key = left * (self.end + 1) + right
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.order[at], NO_RANK)
-
-    def merge_short(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of each word; in every pass, each word applies its lowest rank at all positions."""
-        size = np.array([len(w) + 1 for w in words], np.int64)
-        word = np.repeat(np.arange(len(words)), size)
-        symbols = np.full(len(word), self.end, np.int64)
-        inside = np.ones(len(word), bool)
-        inside[np.cumsum(size) - 1] = False
-        symbols[inside] = np.array(self.byte_id)[np.frombuffer(b"".join(words), np.uint8)]
-        rank = np.append(self.ranks(symbols[:-1], symbols[1:]), NO_RANK)[: len(word)]
-        done = []
-        while len(word):
-            first = np.flatnonzero(np.diff(word, prepend=-1))
-            least = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(word)))
-            over = least == NO_RANK
-            done.append((word[over], symbols[over]))
-            word, symbols, rank, least = (x[~over] for x in (word, symbols, rank, least))
-            hits = np.flatnonzero(rank == least)
-            # Of positions that overlap, as in "aaa", every other one merges, from the left.
-            count = np.arange(len(hits))
-            run = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) != 1, count, 0))
-            hits = hits[(count - run) % 2 == 0]
-            symbols[hits] = self.whole[rank[hits]]
-            keep = np.ones(len(word), bool)
-            keep[hits + 1] = False
-            word, symbols, rank = word[keep], symbols[keep], rank[keep]
-            at = hits - np.arange(len(hits))
-            at = np.concatenate([at, at[at > 0] - 1])
-            rank[at] = self.ranks(symbols[at], symbols[at + 1])
-        if not done:
-            return []
-        word, symbols = (np.concatenate(x) for x in zip(*done))
-        real = symbols != self.end
-        word, symbols = word[real], symbols[real]
-        ends = np.cumsum(np.bincount(word, minlength=len(words)))
-        return np.split(symbols[np.argsort(word, kind="stable")], ends[:-1])
-
-    def merge_long(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word, merged over all words together in the order of ranks."""
-        symbols, starts = [END], []
-        for word in words:
-            starts.append(len(symbols))
-            if word in self.special:
-                symbols.append(self.special[word])
-            else:
-                symbols.extend(map(self.byte_id.__getitem__, word.encode()))
-            symbols.append(END)
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        places: dict[int, list[int]] = defaultdict(list)
-        for k, pair in enumerate(zip(symbols, symbols[1:])):
-            if (r := self.rank.get(pair)) is not None:
-                places[r].append(k)
+    def layout(self, words: list[str]) -> np.ndarray:
+        """The bytes of all words as symbols, with the end symbol before, between and after them."""
+        symbols = [np.array([self.end])]
+        # No text holds the byte 0xFF, so it can mark the ends of words.
+        table = np.array([*self.byte_id[:0xFF], self.end])
+        plain: list[bytes] = []
+        for word in [*words, None]:
+            if word is not None and word not in self.special:
+                plain.append(word.encode())
+                continue
+            symbols.append(table[np.frombuffer(b"".join(w + b"\xff" for w in plain), np.uint8)])
+            if word is not None:
+                symbols.append(np.array([self.special[word], self.end]))
+            plain = []
+        return np.concatenate(symbols)
+
+    def occurrences(self, symbols: np.ndarray) -> dict[int, list[int]]:
+        """All positions of each mergeable pair, by its rank."""
+        pairs, pair = np.unique(symbols[:-1] * self.base + symbols[1:], return_inverse=True)
+        order = np.argsort(pair, kind="stable")
+        groups = np.split(order, np.cumsum(np.bincount(pair))[:-1])
+        return {self.rank[p]: at.tolist() for p, at in zip(pairs.tolist(), groups) if p in self.rank}
+
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one word after another, and the number of ids of each."""
+        row = self.layout(words)
+        places = self.occurrences(row)
+        symbols, after, before = row.tolist(), list(range(1, len(row) + 1)), list(range(-1, len(row) - 1))
+        rank_of, base = self.rank.get, self.base
         active = list(places)
         heapq.heapify(active)
         while active:
             rank = heapq.heappop(active)
             left, right, whole = self.merges[rank]
-            for k in sorted(places.pop(rank)):
+            at = places.pop(rank)
+            if left == right:
+                # Of positions that overlap, as in "aaa", the leftmost merges first.
+                at.sort()
+            for k in at:
                 if symbols[k] != left or symbols[gone := after[k]] != right:
                     continue
-                symbols[k], symbols[gone] = whole, None
+                symbols[k], symbols[gone] = whole, GONE
                 after[k] = following = after[gone]
                 before[following] = k
-                for at, pair in ((before[k], (symbols[before[k]], whole)), (k, (whole, symbols[following]))):
-                    if (r := self.rank.get(pair)) is not None:
-                        if r not in places:
-                            heapq.heappush(active, r)
-                        places[r].append(at)
-        ends = [*(s - 1 for s in starts[1:]), len(symbols) - 1]
-        return [[x for x in symbols[a:b] if x is not None] for a, b in zip(starts, ends)]
+                previous = before[k]
+                if (r := rank_of(symbols[previous] * base + whole)) is not None:
+                    if r in places:
+                        places[r].append(previous)
+                    else:
+                        places[r] = [previous]
+                        heapq.heappush(active, r)
+                if (r := rank_of(whole * base + symbols[following])) is not None:
+                    if r in places:
+                        places[r].append(k)
+                    else:
+                        places[r] = [k]
+                        heapq.heappush(active, r)
+        row = np.array(symbols)
+        row = row[row != GONE]
+        return row[row != self.end], np.diff(np.flatnonzero(row == self.end)) - 1
 
     def words(self, text: str) -> list[str]:
         if not self.split or not any(s in text for s in self.special):

@@ -37,39 +37,53 @@ def ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 class IdPool:
     """Ids of words that were encoded before; new words are encoded together, ``TOGETHER`` at a time.
 
-    ``encode`` takes a list of words and returns a sequence of ids for each.
-    The pool is emptied once its words hold ``most`` characters, which bounds its memory.
+    ``encode`` takes a list of words and returns their ids, one word after
+    another, with the number of ids of each.  Once the words hold ``most``
+    characters, only the most used ones stay, which bounds the pool's memory.
     """
 
     TOGETHER = 20_000
 
-    def __init__(self, encode: Callable[[list], Iterable], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 2_000_000):
         self.encode, self.most = encode, most
-        self._clear()
-
-    def _clear(self) -> None:
         self.index: dict = {}
         self.size = 0
         self.ids = np.empty(0, np.uint32)
         self.start = np.zeros(1, np.int64)
+        self.uses = np.empty(0, np.int64)
+
+    def _trim(self) -> None:
+        """Keep the most used words, up to half of the room."""
+        words = list(self.index)
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-self.uses, kind="stable")
+        keep = np.sort(order[np.cumsum(size[order]) <= self.most // 2])
+        length = np.diff(self.start)[keep]
+        self.ids = self.ids[ragged(self.start[keep], length)]
+        self.start = np.append(0, np.cumsum(length))
+        self.index = {words[k]: n for n, k in enumerate(keep.tolist())}
+        self.uses, self.size = self.uses[keep], int(size[keep].sum())
 
     def documents(self, documents: list[list]) -> list[np.ndarray]:
         """The ids of each document, given as a list of words."""
         if self.size > self.most:
-            self._clear()
+            self._trim()
         new = list({w for words in documents for w in words if w not in self.index})
-        ids, ends = [self.ids], [self.start]
+        ids, lengths = [self.ids], [np.diff(self.start)]
         for k in range(0, len(new), self.TOGETHER):
-            coded = [np.asarray(x, np.uint32) for x in self.encode(new[k : k + self.TOGETHER])]
-            ids.append(np.concatenate(coded))
-            ends.append(ends[-1][-1] + np.cumsum([len(x) for x in coded]))
+            coded, length = self.encode(new[k : k + self.TOGETHER])
+            ids.append(coded.astype(np.uint32))
+            lengths.append(length)
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
         self.size += sum(map(len, new))
-        self.ids, self.start = np.concatenate(ids), np.concatenate(ends)
+        self.ids, length = np.concatenate(ids), np.concatenate(lengths)
+        self.start = np.append(0, np.cumsum(length))
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
         out = []
         for words in documents:
             at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-            out.append(self.ids[ragged(self.start[at], self.start[at + 1] - self.start[at])])
+            np.add.at(self.uses, at, 1)
+            out.append(self.ids[ragged(self.start[at], length[at])])
         return out
 
 

@@ -33,7 +33,7 @@ from curbline.storage import run_folder
 BLOCK = 1 << 16
 CHUNK_CHARS = 1_000_000
 # Words encoded in one call.
-JOINED = 200
+JOINED = 50
 # Python counts U+001C to U+001F as white space; tokenizers encode them.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WORD = re.compile(r"[\S\x1c-\x1f]+")
@@ -59,8 +59,8 @@ def split_words(text: str) -> list[str]:
     return WORD.findall(text) if SEPARATORS.search(text) else text.split()
 
 
-def word_coder(content: str) -> Callable[[list[str]], list[np.ndarray]]:
-    """A function that gives the ids of each word, for the content of a tokenizer file.
+def word_coder(content: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the ids of all words and the number of each, for the content of a tokenizer file.
 
     Words are encoded many at a time, with a special token between them, which
     costs much less than a result object for every word.
@@ -70,19 +70,24 @@ def word_coder(content: str) -> Callable[[list[str]], list[np.ndarray]]:
     coder.no_padding()
     mark_id, mark = next(((k, t.content) for k, t in coder.get_added_tokens_decoder().items() if t.special), (None, None))
 
-    def ids_of(text: str) -> np.ndarray:
-        return np.asarray(coder.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    def ids_of(text: str) -> list[int]:
+        return coder.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(words: list[str]) -> list[np.ndarray]:
-        out: list[np.ndarray] = []
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        coded, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for k in range(0, len(words), JOINED):
             group = words[k : k + JOINED]
-            ids = ids_of(mark.join(group)) if mark else np.empty(0, np.uint32)
+            ids = np.array(ids_of(mark.join(group)) if mark else [], np.uint32)
             cuts = np.flatnonzero(ids == mark_id)
-            # A word that holds the special token itself would give more cuts.
-            apart = len(cuts) == len(group) - 1 and mark
-            out += np.split(np.delete(ids, cuts), cuts - np.arange(len(cuts))) if apart else map(ids_of, group)
-        return out
+            if mark and len(cuts) == len(group) - 1:
+                coded.append(ids[ids != mark_id])
+                lengths.append(np.diff(cuts, prepend=-1, append=len(ids)) - 1)
+            else:
+                # A word that holds the special token itself gives more cuts.
+                apart = [ids_of(w) for w in group]
+                coded += [np.array(x, np.uint32) for x in apart]
+                lengths.append(np.array([len(x) for x in apart]))
+        return np.concatenate(coded), np.concatenate(lengths)
 
     return encode
 
