@@ -15,7 +15,6 @@ Null and empty texts consist of the end id alone.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -120,7 +119,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, ids) of every document in the files."""
+    """(doc_id, start, ids) of every document in the files; ids are little-endian unsigned 32-bit integers."""
     chunks = spark.read.schema(CHUNK).parquet(path)
     size = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)
     # The index has one row per file, then one per chunk of a file.
@@ -136,15 +135,16 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ends = np.cumsum(row.lengths)
+                ends, data = np.cumsum(row.lengths), unpack(row.planes).astype("<u4").tobytes()
+                begins = ends - row.lengths
                 yield pd.DataFrame({
                     "doc_id": row.doc_ids,
-                    "start": row.start + ends - row.lengths,
-                    "ids": np.split(unpack(row.planes).astype(np.int32), ends[:-1]),
+                    "start": row.start + begins,
+                    "ids": [data[4 * a : 4 * b] for a, b in zip(begins, ends)],
                 })
 
     placed = chunks.join(index, ["part", "chunk"]).withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
-    rows = placed.mapInPandas(documents, "doc_id string, start long, ids array<int>")
+    rows = placed.mapInPandas(documents, "doc_id string, start long, ids binary")
     return rows.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
@@ -155,10 +155,5 @@ def document_token_files(
     path = run_folder(spark, "tokens")
     write_tokens(read(spark, folder, "documents"), path, tokenizer_file(vocabulary), end_id)
 
-    @F.pandas_udf("long")
-    def checksum(arrays: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(ids, "<u4").tobytes()) for ids in arrays], dtype="int64")
-
-    return read_tokens(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32")
-    )
+    size = (F.octet_length("ids") / 4).cast("long")
+    return read_tokens(spark, path).select("doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
