@@ -6,6 +6,9 @@ edit and grows only for streets still without a match.  If two names differ by
 at most r edits and one is cut into r + 1 pieces, the other contains a piece
 unchanged, near the same place.  So candidates come from an equi-join on pieces,
 and only they get an exact distance.
+
+A street has many pieces and candidates, so streets are spread over all tasks
+before they are cut, and rows are filtered as they are made: no task collects them.
 """
 
 from __future__ import annotations
@@ -38,19 +41,20 @@ def within(unknown: DataFrame, known: DataFrame, radius: int) -> DataFrame:
     )
     lengths = known.select("borough", "length").distinct()
     own = unknown.select("borough", "street", F.length("street").alias("own"))
+    # The streets alone are small, so Spark would leave them, and all rows made from them, to a single task.
+    own = own.repartition(int(unknown.sparkSession.conf.get("spark.sql.shuffle.partitions")), "borough", "street")
     more = F.col("own") - F.col("length")
-    places = own.join(lengths, "borough").where(F.abs(more) <= radius)
+    places = own.join(F.broadcast(lengths), "borough").where(F.abs(more) <= radius)
     places = places.select("borough", "street", "own", "length", more.alias("more"), _pieces(radius)).select("*", "p.*")
     # A piece moves by at most the edits before it, and those after it must make up for the difference in length.
     first = F.greatest(F.lit(0), F.col("start") - F.floor((radius - F.col("more")) / 2).cast("int"))
     last = F.least(F.col("own") - F.col("size"), F.col("start") + F.floor((radius + F.col("more")) / 2).cast("int"))
     places = places.withColumns({"first": first, "last": F.when(F.col("size") > 0, last).otherwise(first)}).where("first <= last")
-    texts = places.withColumn("at", F.explode(F.sequence("first", "last"))).select(
-        "borough", "length", "piece", F.expr("substring(street, at + 1, size)").alias("text"), "street"
-    )
-    pairs = texts.distinct().join(listed, KEYS).select("borough", "street", "name", "stored").distinct()
-    near = pairs.withColumn("distance", F.levenshtein("street", "name", radius)).where("distance >= 0")
-    return near.groupBy("borough", "street").agg(F.min(F.struct("distance", "stored")).alias("best"))
+    # Equal texts come from one street, length and piece, so they are found within a row.
+    texts = F.expr("array_distinct(transform(sequence(first, last), at -> substring(street, at + 1, size)))")
+    texts = places.select("borough", "length", "piece", F.explode(texts).alias("text"), "street")
+    pairs = texts.join(listed, KEYS).select("borough", "street", "stored", F.levenshtein("street", "name", radius).alias("distance"))
+    return pairs.where("distance >= 0").groupBy("borough", "street").agg(F.min(F.struct("distance", "stored")).alias("best"))
 
 
 def closest_streets(unknown: DataFrame, known: DataFrame) -> DataFrame:
@@ -67,7 +71,8 @@ def closest_streets(unknown: DataFrame, known: DataFrame) -> DataFrame:
         near = within(left, known, radius).checkpoint()
         found = near if found is None else found.unionByName(near)
         left = left.join(near, ["borough", "street"], "left_anti").checkpoint()
-        radius = 2 * radius + 1
+        # Candidates multiply with the radius, so it grows slowly.
+        radius += 1 + radius // 8
     return found.select("borough", "street", F.col("best.stored").alias("suggestion"), F.col("best.distance").alias("distance"))
 
 

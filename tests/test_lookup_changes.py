@@ -172,3 +172,12 @@ def test_rows_are_numbered_in_file_order_over_several_splits(spark, scratch):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_pieces_of_streets_are_made_in_many_tasks(spark):
+    known = spark.range(50).selectExpr("1 as borough", "concat('NORTH ', id, ' STREET') as street")
+    known = known.selectExpr("borough", "street as name", "street as stored", "length(street) as length")
+    unknown = spark.range(500).selectExpr("1 as borough", "concat('NORTE ', id % 50, ' STREET ', id) as street").coalesce(1)
+    plan = suggestions.within(unknown, known, 3)._jdf.queryExecution().executedPlan().toString()
+    # Streets are dealt out by themselves, before their pieces multiply them.
+    assert "REPARTITION_BY_NUM" in plan
