@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions import year_slot, year_suffix
 from curbline.functions.months import utc_month
-from curbline.operators.dedup import latest_rows
+from curbline.operators.dedup import split_versions
 from curbline.plans.inputs import Inputs
 from curbline.plans.quality import with_reason
 from curbline.plans.trend import REPORT_COLUMNS, trend_report_from, write_trend_report
@@ -31,12 +31,11 @@ def release_trend(spark: SparkSession, tickets: DataFrame, index: DataFrame, uni
     another version replaces have ``superseded``.  Raises if the outcomes do
     not add up to the delivered rows, or the counted ones to the report.
     """
-    latest_rows(tickets, "summons_number", "loaded_at").write.parquet(f"{folder}/tickets")
-    kept = spark.read.parquet(f"{folder}/tickets")
+    kept, replaced = split_versions(tickets, "summons_number", "loaded_at", f"{folder}/versions")
     write_trend_report(trend_report_from(kept, index, universe), f"{folder}/report")
 
     outcomes = with_outcome(kept, index)
-    superseded = tickets.exceptAll(kept).withColumn("outcome", F.lit("superseded"))
+    superseded = replaced.withColumn("outcome", F.lit("superseded"))
     outcomes.where(F.col("outcome") != COUNTED).unionByName(superseded).write.parquet(f"{folder}/rejected")
     rejected = spark.read.parquet(f"{folder}/rejected")
     counted = outcomes.where(F.col("outcome") == COUNTED)

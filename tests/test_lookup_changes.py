@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.operators import build_street_index, ceiling_intervals, match_ceiling, segment_universe
-from curbline.operators.dedup import latest_rows
+from curbline.operators.dedup import latest_rows, split_versions
 from curbline.plans import matchers, merge, refresh, suggestions, trend
 from curbline.plans.files import counts_by_rule
 from curbline.plans.inputs import Inputs
@@ -174,6 +174,17 @@ def test_rows_are_numbered_in_file_order_over_several_splits(spark, scratch):
             spark.conf.set(k, v)
 
 
+def test_only_rows_with_a_repeated_key_are_compared(spark, scratch):
+    rows = [(1, None, 5), (1, "z", 4), (2, "x", 1), (2, "x", 1), (None, "n", 0), (None, "m", 0), (3, "k", 1), (4, None, 2)]
+    table = spark.createDataFrame(rows, "id long, v string, at int")
+    kept, others = split_versions(table, "id", "at", f"{scratch}/versions")
+    assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, latest_rows(table, "id", "at").collect()))
+    assert Counter(map(tuple, kept.unionByName(others).collect())) == Counter(rows)
+    assert spark.read.parquet(f"{scratch}/versions/rows").where("id in (3, 4)").isEmpty()
+    kept, others = split_versions(table.where("id > 2"), "id", "at", f"{scratch}/single")
+    assert kept.count() == 2 and others.isEmpty()
+
+
 def test_pieces_of_streets_are_made_in_many_tasks(spark):
     known = spark.range(50).selectExpr("1 as borough", "concat('NORTH ', id, ' STREET') as street")
     known = known.selectExpr("borough", "street as name", "street as stored", "length(street) as length")
