@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
+from itertools import chain, count, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,11 @@ def ragged(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)
 
 
+def numbered(words: list) -> defaultdict:
+    """The number of each word; a word that is looked up for the first time gets the next number."""
+    return defaultdict(count(len(words)).__next__, zip(words, range(len(words))))
+
+
 class IdPool:
     """Ids of words that were encoded before; new words are encoded together, ``TOGETHER`` at a time.
 
@@ -46,7 +53,7 @@ class IdPool:
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = 2_000_000):
         self.encode, self.most = encode, most
-        self.index: dict = {}
+        self.index = numbered([])
         self.size = 0
         self.ids = np.empty(0, np.uint32)
         self.start = np.zeros(1, np.int64)
@@ -61,30 +68,32 @@ class IdPool:
         length = np.diff(self.start)[keep]
         self.ids = self.ids[ragged(self.start[keep], length)]
         self.start = np.append(0, np.cumsum(length))
-        self.index = {words[k]: n for n, k in enumerate(keep.tolist())}
+        self.index = numbered([words[k] for k in keep.tolist()])
         self.uses, self.size = self.uses[keep], int(size[keep].sum())
 
-    def documents(self, documents: list[list]) -> list[np.ndarray]:
-        """The ids of each document, given as a list of words."""
+    def words(self, words: list) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one word after another, and the number of each."""
         if self.size > self.most:
             self._trim()
-        new = list({w for words in documents for w in words if w not in self.index})
+        known = len(self.index)
+        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        new = list(islice(self.index, known, None))
         ids, lengths = [self.ids], [np.diff(self.start)]
         for k in range(0, len(new), self.TOGETHER):
             coded, length = self.encode(new[k : k + self.TOGETHER])
             ids.append(coded.astype(np.uint32))
             lengths.append(length)
-        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
         self.size += sum(map(len, new))
         self.ids, length = np.concatenate(ids), np.concatenate(lengths)
         self.start = np.append(0, np.cumsum(length))
-        self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
-        out = []
-        for words in documents:
-            at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-            np.add.at(self.uses, at, 1)
-            out.append(self.ids[ragged(self.start[at], length[at])])
-        return out
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int64)) + np.bincount(at, minlength=len(length))
+        return self.ids[ragged(self.start[at], length[at])], length[at]
+
+    def documents(self, documents: list[list]) -> list[np.ndarray]:
+        """The ids of each document, given as a list of words."""
+        ids, lengths = self.words(list(chain.from_iterable(documents)))
+        ends = np.append(0, np.cumsum(lengths))[np.cumsum([0, *map(len, documents)])]
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
 def slices(texts: Iterable[str], chars: int = 1_000_000) -> Iterable[list[str]]:

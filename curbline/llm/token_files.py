@@ -14,28 +14,40 @@ Null and empty texts consist of the end id alone.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from curbline.llm.bpe import tokenizer_file
-from curbline.llm.texts import IdPool, read, slices, whole_text
+from curbline.llm.bpe import byte_letters, tokenizer_file
+from curbline.llm.texts import IdPool, ragged, read, slices, whole_text
 from curbline.storage import run_folder
 
 BLOCK = 1 << 16
 CHUNK_CHARS = 1_000_000
-# Words encoded in one call.
-JOINED = 50
-# Python counts U+001C to U+001F as white space; tokenizers encode them.
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
-WORD = re.compile(r"[\S\x1c-\x1f]+")
+# How some tokenizers cut lower-cased text.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# What each UTF-8 byte belongs to.  Letters are A-Z and U+00C0 to U+017F, but for NO_LETTERS (a small İ is two
+# characters).  An apostrophe may start a piece of its own, as in "it's", so it counts as other.
+OTHER, BLANK, LETTER, DIGIT, SIGN = range(5)
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[33:127] = SIGN
+KINDS[ord("'")] = OTHER
+KINDS[[*range(9, 14), 32]] = BLANK
+KINDS[[*range(65, 91), *range(97, 123), *range(0x80, 0xC0), 0xC3, 0xC4, 0xC5]] = LETTER
+KINDS[48:58] = DIGIT
+NO_LETTERS = ["×", "÷", "İ"]
+SMALL = re.compile("[a-zß-öø-ÿ]+")
 CHUNK = "part int, chunk int, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
@@ -53,44 +65,107 @@ def unpack(planes: list[bytes]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint32), *blocks])
 
 
-def split_words(text: str) -> list[str]:
-    """Words between the characters that a tokenizer takes for white space."""
-    return WORD.findall(text) if SEPARATORS.search(text) else text.split()
+def cuts_alike(content: str) -> bool:
+    """Whether the tokenizer only lower-cases plain text and encodes the matches of ``SPLIT`` one by one."""
+    match json.loads(content):
+        case {
+            "normalizer": {
+                "type": "Sequence",
+                "normalizers": [
+                    {"type": "NFC"},
+                    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+                    {"type": "Lowercase"},
+                ],
+            },
+            "pre_tokenizer": {
+                "type": "Sequence",
+                "pretokenizers": [
+                    {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ],
+            },
+            "added_tokens": added,
+        }:
+            return pattern == SPLIT and not any(t["normalized"] or t["single_word"] for t in added)
+    return False
+
+
+class TextCoder:
+    """Encoder for the content of a tokenizer file.
+
+    Texts are cut at white space, which the tokenizer must drop.  Many words
+    differ only in case or punctuation, so plain ones are lower-cased and cut
+    further, if the tokenizer does the same.  Each different piece is encoded once.
+    """
+
+    def __init__(self, content: str):
+        self.pool = IdPool(word_coder(content))
+        self.kinds = KINDS if cuts_alike(content) else np.where(KINDS == BLANK, BLANK, OTHER).astype(np.uint8)
+        self.uncut = [x.encode() for x in [*NO_LETTERS, *(t["content"] for t in json.loads(content)["added_tokens"])]]
+
+    def pieces(self, data: bytes) -> tuple[pa.Array, np.ndarray]:
+        """Consecutive pieces of a text in UTF-8, white space included, and their bounds."""
+        kind = self.kinds[np.frombuffer(data, np.uint8)]
+        for part in self.uncut:
+            at = data.find(part)
+            while at >= 0:
+                kind[at : at + len(part)] = OTHER
+                at = data.find(part, at + len(part))
+        # A word with anything else in it stays whole and as it is.
+        blank = kind == BLANK
+        word = np.cumsum(blank, dtype=np.int32)
+        other = np.zeros(word[-1] + 1, bool)
+        other[word[kind == OTHER]] = True
+        kind[other[word] & ~blank] = OTHER
+        text = np.where(kind == OTHER, np.frombuffer(data, np.uint8), np.frombuffer(data.lower(), np.uint8))
+        cuts = np.flatnonzero((kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)) + 1
+        bounds = np.concatenate([[0], cuts, [len(data)]]).astype(np.int64)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
+        return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers), bounds
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after another, and the number of each."""
+        coded = [t.encode() + b"\n" for t in texts]
+        pieces, bounds = self.pieces(b"".join(coded))
+        pieces = pieces.dictionary_encode()
+        ids, lengths = self.pool.words(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        at = pieces.indices.to_numpy()
+        start, lengths = (np.cumsum(lengths) - lengths)[at], lengths[at]
+        # White space has no ids, so it does not matter to which text it counts.
+        before = np.append(0, np.cumsum(lengths))[np.searchsorted(bounds, np.cumsum([0, *map(len, coded)]))]
+        return ids[ragged(start, lengths)], np.diff(before)
 
 
 def word_coder(content: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """A function that gives the ids of all words and the number of each, for the content of a tokenizer file.
 
-    Words are encoded many at a time, with a special token between them, which
-    costs much less than a result object for every word.
+    Words of small letters go straight to the tokenizer's model, if nothing else would change them.
     """
     coder = Tokenizer.from_str(content)
     coder.no_truncation()
     coder.no_padding()
-    mark_id, mark = next(((k, t.content) for k, t in coder.get_added_tokens_decoder().items() if t.special), (None, None))
+    model, direct = coder.model, cuts_alike(content)
+    letters = dict(enumerate(byte_letters()))
 
-    def ids_of(text: str) -> list[int]:
-        return coder.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def ids_of(word: str) -> list[int]:
+        if not direct or not SMALL.fullmatch(word):
+            return coder.encode(word, add_special_tokens=False).ids
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(letters)
+        return [t.id for t in model.tokenize(spelled)]
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        coded, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for k in range(0, len(words), JOINED):
-            group = words[k : k + JOINED]
-            ids = np.array(ids_of(mark.join(group)) if mark else [], np.uint32)
-            cuts = np.flatnonzero(ids == mark_id)
-            if mark and len(cuts) == len(group) - 1:
-                coded.append(ids[ids != mark_id])
-                lengths.append(np.diff(cuts, prepend=-1, append=len(ids)) - 1)
-            else:
-                # A word that holds the special token itself gives more cuts.
-                apart = [ids_of(w) for w in group]
-                coded += [np.array(x, np.uint32) for x in apart]
-                lengths.append(np.array([len(x) for x in apart]))
-        return np.concatenate(coded), np.concatenate(lengths)
+        coded = [ids_of(w) for w in words]
+        return np.fromiter(chain.from_iterable(coded), np.uint32), np.fromiter(map(len, coded), np.int64, len(coded))
 
     return encode
 
 
+@lru_cache(maxsize=1)
+def text_coder(content: str) -> TextCoder:
+    """The encoder of a tokenizer file; later tasks of the same process find its pool filled."""
+    return TextCoder(content)
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Write the ids of all documents in ascending doc_id order; ``tokenizer`` is the file's content.
 
@@ -98,14 +173,15 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pool = IdPool(word_coder(tokenizer))
+        coder = text_coder(tokenizer)
         part, chunk = TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
             for texts in slices(batch["text"], CHUNK_CHARS):
-                ids = [np.append(x, np.uint32(end_id)) for x in pool.documents([split_words(t) for t in texts])]
+                ids, lengths = coder.encode(texts)
+                ids = np.insert(ids, np.cumsum(lengths), end_id)
                 keys = [None if k is pd.NA else k for k in batch["doc_id"].iloc[done : done + len(texts)]]
-                row = (part, chunk, keys, [len(x) for x in ids], pack(np.concatenate(ids)))
+                row = (part, chunk, keys, lengths + 1, pack(ids))
                 yield pd.DataFrame([row], columns=["part", "chunk", "doc_ids", "lengths", "planes"])
                 done, chunk = done + len(texts), chunk + 1
 
