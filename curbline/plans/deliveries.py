segment_count_changes: shuffle only what a ticket counts for

Symptom: merging deliveries shuffled 484 MB for 76 MB of tickets (1.4 million rows).
Evidence: one stage wrote 373 of the 484 MB. It sent every ticket row whole, only so that a tie between rows loaded at the same instant could be decided.
Fix: address and year of each version are compared first, and whole rows only for tickets whose last load in a month holds several of these. Spark picks the join for those tickets by their size; where they are too many to broadcast, they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 815 -> 526 s, shuffle 4.15 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.63 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 671 -> 268 MB; at 6 GB of input CPU 2937 -> 1910 s, shuffle 24.65 -> 7.76 GB, spill 18.45 -> 0.00 GB, read 5.61 -> 3.71 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 699 -> 722 s, shuffle 4.13 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.46 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 671 -> 268 MB.

@@ -19,19 +19,40 @@ from curbline.plans.inputs import Inputs
 from curbline.plans.merge import latest_version
 from curbline.storage import run_folder
 
-VERSION = ["summons_number", "load_month", "physical_id", "slot"]
+TICKET_MONTH = ["summons_number", "load_month"]
+VERSION = [*TICKET_MONTH, "physical_id", "slot"]
 
 
-def monthly_versions(tickets: DataFrame, index: DataFrame) -> DataFrame:
+def counted_for(tickets: DataFrame) -> DataFrame:
+    """Address and year of each ticket row, as the counts see them, with its number and load time."""
+    return ceiling_keys(tickets).select(
+        *TICKET_MONTH, "loaded_at", *CEILING_KEYS, "house", year_slot(year_suffix("issue_date")).alias("slot")
+    )
+
+
+def monthly_versions(spark: SparkSession, tickets: DataFrame, index: DataFrame, folder: str) -> DataFrame:
     """The last version of each ticket in each load month, with the segment and year it counts for.
 
     Either is NULL where the ticket does not count.  ``tickets`` carry ``load_month``.
+    Versions are told apart by address and year alone.  Whole rows are compared
+    only where a month's last load of a ticket holds several of these.
     """
+    counted = counted_for(tickets).select(*TICKET_MONTH, "loaded_at", F.struct(*CEILING_KEYS, "house", "slot").alias("counted"))
+    # The greatest and the least of the rows loaded last; they differ where only the rest of the row can decide.
+    most = F.max(F.struct("loaded_at", "counted"))["counted"]
+    least = F.min(F.struct(-F.unix_micros("loaded_at"), "counted"))["counted"]
+    last = counted.groupBy(*TICKET_MONTH).agg(most.alias("counted"), most.eqNullSafe(least).alias("clear"))
+    last.write.mode("overwrite").parquet(f"{folder}/last")
+    last = spark.read.parquet(f"{folder}/last")
+    # Written by themselves, so that Spark knows how few they are before it plans the join.
+    last.where("NOT clear").select(F.struct(*TICKET_MONTH).alias("unclear")).write.mode("overwrite").parquet(f"{folder}/unclear")
+    unclear = spark.read.parquet(f"{folder}/unclear")
+
+    same = [F.col(c).eqNullSafe(F.col(f"unclear.{c}")) for c in TICKET_MONTH]
     row = F.struct("loaded_at", *[c for c in tickets.columns if c not in ("loaded_at", "load_month")])
-    last = tickets.groupBy(F.col("summons_number").alias("_key"), "load_month").agg(F.max(row).alias("row"))
-    keyed = ceiling_keys(last.select("load_month", "row.*")).select(
-        "summons_number", "load_month", *CEILING_KEYS, "house", year_slot(year_suffix("issue_date")).alias("slot")
-    )
+    compared = tickets.join(unclear, same, "left_semi").groupBy(F.col("summons_number").alias("_key"), "load_month").agg(F.max(row).alias("row"))
+    decided = counted_for(compared.select("load_month", "row.*")).drop("loaded_at")
+    keyed = last.where("clear").select(*TICKET_MONTH, "counted.*").unionByName(decided)
     intervals = ceiling_intervals(index).select(*CEILING_KEYS, "lo", "hi", F.nullif("physical_id", F.lit("")).alias("physical_id"))
     return range_left_join(keyed, intervals, CEILING_KEYS, "house", "lo", "hi").select(*VERSION)
 
@@ -71,7 +92,7 @@ def merge_deliveries(spark: SparkSession, store: str, tickets: DataFrame, index:
         if late and last and late < last:
             raise ValueError(f"month {late} arrived after {last} was merged")
         tickets = tickets.join(F.broadcast(months), "load_month", "left_semi")
-    versions = monthly_versions(tickets, index).withColumn("new", F.lit(True))
+    versions = monthly_versions(spark, tickets, index, new).withColumn("new", F.lit(True))
     if version:
         versions = versions.unionByName(spark.read.parquet(f"{done}/versions").where("until IS NULL").select(*VERSION, F.lit(False).alias("new")))
     ticket = Window.partitionBy("summons_number").orderBy("load_month")

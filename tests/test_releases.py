@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbline.functions import COUNTY_BOROUGH
+from curbline.functions.months import utc_month
 from curbline.operators import build_street_index
 from curbline.operators.groups import linked_groups
 from curbline.plans import aliases, audit, complaints, deliveries, release, trend
@@ -127,6 +128,32 @@ def test_deliveries_merge_one_by_one_and_only_once(spark, inputs, scratch):
         deliveries.merge_deliveries(spark, f"{scratch}/parts", early, index)
 
 
+def test_whole_rows_decide_only_between_addresses_loaded_at_once(spark, scratch):
+    early, late = datetime(2018, 3, 1), datetime(2018, 3, 2)
+    # Made-up tickets: number, plate, date, house number and load time; the segment is named like the house number.
+    rows = [
+        (1, "B", "01/01/2018", "1", late), (1, "A", "01/01/2018", "3", late), (1, "C", "01/01/2018", "5", early),
+        (2, "A", "01/01/2018", "3", late), (2, "A", "01/01/2018", "3", late), (2, "B", "02/02/2018", "3", late),
+        (3, "B", "01/01/2018", "1", early), (3, "A", "01/01/2018", "3", late), (3, "A", "01/01/2018", "5", datetime(2018, 4, 1)),
+        (4, None, "01/01/2018", "1", late), (4, "", "01/01/2017", None, late),
+        (None, "B", "01/01/2018", "1", late), (None, "A", "01/01/2018", "3", late),
+        (5, "B", "01/01/2018", "1", None), (5, "A", "01/01/2018", "3", None), (6, None, None, None, None),
+    ]
+    tickets = spark.createDataFrame(rows, "summons_number long, plate_id string, issue_date string, house_number string, loaded_at timestamp")
+    tickets = tickets.select("*", F.lit("NY").alias("violation_county"), F.lit("OAK").alias("street_name"))
+    index = spark.createDataFrame(
+        [(1, "OAK", 1, n, str(n), n) for n in (1, 3, 5)],
+        "borough int, street string, parity int, bound long, physical_id string, seg_order long",
+    )
+    versions = deliveries.monthly_versions(spark, tickets.withColumn("load_month", utc_month("loaded_at")), index, scratch)
+    assert Counter(map(tuple, versions.collect())) == Counter([
+        (1, "2018-03", "1", 3), (2, "2018-03", "3", 3), (3, "2018-03", "3", 3), (3, "2018-04", "5", 3), (4, "2018-03", None, 2),
+        (None, "2018-03", "1", 3), (5, None, "1", 3), (6, None, None, None),
+    ])
+    unclear = spark.read.parquet(f"{scratch}/unclear").select("unclear.*").collect()
+    assert Counter(map(tuple, unclear)) == Counter([(1, "2018-03"), (4, "2018-03"), (None, "2018-03"), (5, None)])
+
+
 def test_aliases_join_all_names_of_a_street(inputs):
     centerline = inputs.centerline().collect()
     main = {}
