@@ -109,6 +109,12 @@ def test_latest_row_per_key(spark):
         assert Counter(map(tuple, df.collect())) == expected
 
 
+def test_latest_row_where_no_time_is_known(spark):
+    rows = [(1, "b", None), (1, "c", None), (1, None, None), (2, "z", None), (2, "a", 1), (2, "a", 1)]
+    once = latest_rows(spark.createDataFrame(rows, "id long, v string, at int"), "id", "at")
+    assert sorted(map(tuple, once.collect())) == [(1, "c", None), (2, "a", 1)]
+
+
 def test_reports_can_count_each_ticket_once(spark, data_root):
     base = f"{data_root}/sf0.001"
     once = matchers.ticket_dedup(spark, base)

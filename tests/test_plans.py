@@ -7,7 +7,7 @@ from curbline.functions import COUNT_COLUMNS
 from curbline.operators import build_street_index, ceiling_intervals, match_all_ranges, match_ceiling, match_first_range
 from curbline.plans import quality, refresh, trend
 from curbline.plans.inputs import Inputs
-from curbline.plans.matchers import matched_segment_ids_from
+from curbline.plans.matchers import matched_segment_ids_from, ticket_dedup
 from helpers import rows
 
 
@@ -42,6 +42,14 @@ def test_ticket_scan_reads_only_needed_columns(inputs):
         assert "plate_id" not in schema and "violation_description" not in schema
 
 
+def test_superseded_tickets_are_dropped_before_the_shuffle(spark, data_root):
+    plan = _plan(ticket_dedup(spark, f"{data_root}/sf0.001")).split("\n")
+    shuffles = [k for k, line in enumerate(plan) if "Exchange" in line]
+    assert len(shuffles) == 1
+    # Plain ticket rows enter the shuffle, with no column copied for the comparison.
+    assert "WindowGroupLimit [summons_number" in plan[shuffles[0] + 1]
+
+
 @pytest.mark.parametrize("report", [
     lambda t, cl, idx: quality.matcher_agreement_from(t, cl, idx),
     lambda t, cl, idx: quality.unmatched_tickets_from(t, idx),
